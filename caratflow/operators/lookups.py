@@ -1,0 +1,40 @@
+"""Joining small lookup tables.
+
+Fixed lookup tables read straight from Parquet (rates, code names, suffixes,
+address ranges) and small tables the jobs have already checkpointed are
+broadcast only after their row count is checked against a bound; above the
+bound the join is left to the planner.  Counting these is cheap (Parquet
+metadata, or a read of small checkpoint files) and the answer is remembered
+per plan.  Lookups derived from large inputs and not materialised are not
+counted, since counting would compute them twice: adaptive execution
+measures them at run time and broadcasts them when they are small, keeping a
+sort-merge join otherwise.
+"""
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows below which a lookup is always shipped whole to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+_known_small: dict[tuple[str, int], bool] = {}
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
+    small = _known_small.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _known_small[key] = small
+    return F.broadcast(df) if small else df
+
+
+def materialize_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Checkpoint a small shared intermediate into the shared checkpoint
+    folder (cutting its lineage, so it is computed once and survives lost
+    executors) and broadcast it when its checked size allows."""
+    from caratflow.session import shared_dir
+    shared_dir(df.sparkSession)
+    return bounded_broadcast(df.checkpoint(eager=True), max_rows)
