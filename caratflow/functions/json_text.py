@@ -8,7 +8,7 @@ complete value; any early stop changes one of the two counts.
 """
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,6 +25,31 @@ def strict_json(col: Column | str) -> Column:
     return F.when(ok, F.try_variant_get(one, "$[0]", "variant"))
 
 
+def with_strict_json(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the variant of ``text_col`` when it is exactly one
+    JSON value.  The two wrapped parses are computed once each, in their own
+    projection, and the text is referenced only there."""
+    c = F.col(text_col)
+    w = df.withColumn("_wrapped", F.struct(
+        F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))).alias("one"),
+        F.try_parse_json(F.concat(F.lit("["), c, F.lit(",0]"))).alias("two")))
+    one, two = F.col("_wrapped.one"), F.col("_wrapped.two")
+    ok = (_has(one, "$[0]") & ~_has(one, "$[1]") & _has(two, "$[1]") & ~_has(two, "$[2]"))
+    out = w.withColumn(out_col, F.when(ok, F.try_variant_get(one, "$[0]", "variant"))).drop("_wrapped")
+    return hold(out, out_col)
+
+
+def hold(df: DataFrame, name: str) -> DataFrame:
+    """Re-emit a computed column through a one-element ``explode``.
+
+    Filters are pushed below projections with every alias replaced by its
+    expression; for a column built from a large parse that would copy the
+    parse into the filter.  A filter on a generated column stays above the
+    generator, so the expression is computed once per row.
+    """
+    return df.withColumn(name, F.explode(F.array(F.col(name))))
+
+
 def is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 

@@ -9,10 +9,10 @@ empty string, list or object.
 """
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caratflow.functions.json_text import strict_json
+from caratflow.functions.json_text import hold, with_strict_json
 
 DEFAULT_VARIABLE = "react_data"
 
@@ -42,11 +42,16 @@ def truthy(v: Column) -> Column:
             .otherwise(False))
 
 
-def parsed_payload(text: Column) -> Column:
-    """The payload as a variant when it is one JSON object, else NULL."""
-    v = strict_json(text)
-    return F.when(F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)), v)
+def with_payload(df: DataFrame, html_col: str = "html", variable: str = DEFAULT_VARIABLE) -> DataFrame:
+    """Add ``payload_text`` (NULL without a match), ``payload`` (the payload
+    as a variant when it is one JSON object) and ``payload_valid``."""
+    d = df.withColumn("payload_text", payload_text(F.col(html_col), variable))
+    d = with_strict_json(d, "payload_text", "_json")
+    d = d.withColumn("payload", F.when(
+        F.coalesce(F.schema_of_variant("_json").startswith("OBJECT"), F.lit(False)), F.col("_json")))
+    d = d.drop("_json").withColumn("payload_valid", payload_is_valid(F.col("payload")))
+    return hold(d, "payload_valid")
 
 
 def payload_is_valid(v: Column) -> Column:
-    return v.isNotNull() & truthy(F.try_variant_get(v, "$.product_id", "variant"))
+    return F.coalesce(v.isNotNull() & truthy(F.try_variant_get(v, "$.product_id", "variant")), F.lit(False))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caratflow.functions.payloads import parsed_payload, payload_is_valid, payload_text
+from caratflow.functions.payloads import with_payload
 from caratflow.functions.urls import host_tails, url_host
 from caratflow.operators.lookups import bounded_broadcast
 from caratflow.functions.json_values import variant_text
@@ -146,17 +146,15 @@ def payload_columns(v: Column, renames: dict[str, str] | None = None) -> list[Co
 def fetch_attempts(log: DataFrame) -> DataFrame:
     """Each fetch attempt judged: payload (variant), whether it decides the
     URL's outcome, and the outcome it gives."""
-    t = log.select("url", "attempt", "status", payload_text("html").alias("_text"))
-    t = t.withColumn("payload", parsed_payload(F.col("_text")))
-    valid = payload_is_valid(F.col("payload"))
+    t = with_payload(log.select("url", "attempt", "status", "html")).drop("html")
     status, last = F.col("status"), F.col("attempt") >= 3
     outcome = (F.when(status.isin(404, 403), status.cast("string"))
                .when(status == 429, F.when(last, F.lit("429")))
                .when(status.isNull(), F.when(last, F.lit("not load")))
-               .when(valid, F.lit(OK))
-               .when(F.col("_text").isNotNull(), F.lit("href"))
+               .when(F.col("payload_valid"), F.lit(OK))
+               .when(F.col("payload_text").isNotNull(), F.lit("href"))
                .when(last, F.lit("fail many attempt")))
-    return t.withColumn("outcome", outcome).drop("_text")
+    return t.withColumn("outcome", outcome).drop("payload_text")
 
 
 def deciding_attempts(log: DataFrame) -> DataFrame:
@@ -180,8 +178,7 @@ def classify_fetches(log: DataFrame) -> DataFrame:
 
 def extract_product_payloads(log: DataFrame) -> DataFrame:
     """Typed product records of every fetch whose page holds a valid payload."""
-    t = log.select("url", "attempt", parsed_payload(payload_text("html")).alias("payload"))
-    t = t.filter(payload_is_valid(F.col("payload")))
+    t = with_payload(log.select("url", "attempt", "html")).filter("payload_valid")
     return t.select("url", "attempt", *payload_columns(F.col("payload")))
 
 
@@ -198,8 +195,7 @@ def option_group_columns(v: Column) -> list[Column]:
 
 
 def pivot_option_groups(log: DataFrame) -> DataFrame:
-    t = log.select("url", "attempt", parsed_payload(payload_text("html")).alias("payload"))
-    t = t.filter(payload_is_valid(F.col("payload")))
+    t = with_payload(log.select("url", "attempt", "html")).filter("payload_valid")
     return t.select("url", "attempt", *option_group_columns(F.col("payload")))
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caratflow.functions.json_text import as_elements, as_members, is_array, is_object, strict_json
+from caratflow.functions.json_text import as_elements, as_members, is_array, is_object, with_strict_json
 from caratflow.functions.json_values import variant_double, variant_integer, variant_text
 
 STONE_TYPE = ("array<struct<option_id:string,option_type_id:string,sku:string,default_title:string,"
@@ -35,7 +35,7 @@ def _member(v: Column, name: str) -> Column:
 
 def parsed_files(files: DataFrame) -> DataFrame:
     """file_name, written_at, content and its strict parse ``doc_root``."""
-    return files.select("file_name", "written_at", "content", strict_json("content").alias("doc_root"))
+    return with_strict_json(files.select("file_name", "written_at", "content"), "content", "doc_root")
 
 
 def skipped_files(files: DataFrame) -> DataFrame:
