@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caratflow.operators import catalog, geo, sales
+from caratflow.operators import catalog, geo, profile, sales, schema
 from caratflow.plans.crawl import Crawl
 from caratflow.plans.star import Star
+from caratflow.session import apply_job_conf
+from caratflow.sources import crawl_files, event_lines
+from caratflow.sources.tables import ShopTables
 
 
 # ----------------------------------------------------------------- sales
@@ -211,3 +214,84 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_product_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Crawl(spark, data_dir)
     return catalog.resume_product_crawl(c.entries, c.stored_listings)
+
+
+# ----------------------------------------------------------------- landed lines and schemas
+
+def split_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed line as good JSON or rejected with a reason."""
+    apply_job_conf(spark)
+    return event_lines.split_malformed_lines(ShopTables(spark, data_dir).event_lines)
+
+
+def load_behaviour_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good landed lines conformed to the typed event schema."""
+    apply_job_conf(spark)
+    return event_lines.load_behaviour_events(ShopTables(spark, data_dir).event_lines)
+
+
+def normalize_cart_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    apply_job_conf(spark)
+    return event_lines.normalize_cart_options(event_lines.good_lines(ShopTables(spark, data_dir).event_lines))
+
+
+def _good_line_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    apply_job_conf(spark)
+    return event_lines.good_lines(ShopTables(spark, data_dir).event_lines).select("line")
+
+
+def field_type_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(path, type, n) over every value of the good landed lines."""
+    return schema.field_type_census(_good_line_texts(spark, data_dir))
+
+
+def top_level_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return schema.top_level_shapes(_good_line_texts(spark, data_dir))
+
+
+def discover_event_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolved (path, type, mode) of the landed event lines."""
+    return schema.resolve_schema(field_type_census(spark, data_dir))
+
+
+def _crawl_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    apply_job_conf(spark)
+    return crawl_files.crawl_documents(ShopTables(spark, data_dir).crawl_files)
+
+
+def product_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(path, type, n) over every crawled listing, paths relative to it."""
+    return schema.field_type_census(_crawl_docs(spark, data_dir).select("doc_text"),
+                                    members_of_objects=True)
+
+
+def resolve_product_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    return schema.resolve_schema(product_field_census(spark, data_dir))
+
+
+def profile_product_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locale suffixes used as document keys and field names of each
+    document's first locale."""
+    return profile.profile_product_documents(_crawl_docs(spark, data_dir))
+
+
+# ----------------------------------------------------------------- location profiles
+
+def location_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.distinct_counts(Star(spark, data_dir).locations, ["country", "country_short", "region", "ip"])
+
+
+def location_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.missing_counts(Star(spark, data_dir).locations,
+                                  [["country"], ["region"], ["country", "region"]])
+
+
+def profile_ip_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses per (country, region), most frequent first."""
+    return profile.group_frequencies(Star(spark, data_dir).locations, ["country", "region"])
+
+
+def enrich_ip_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid visitor address geolocated (invalid ones are reported
+    separately by ``invalid_ip_addresses``)."""
+    return Star(spark, data_dir).locations
