@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caratflow.operators import catalog, geo, profile, sales, schema
+from caratflow.functions.numbers import parse_price
+from caratflow.operators import behaviour, catalog, geo, graph, marts, models, profile, quality, sales, schema
 from caratflow.plans.crawl import Crawl
 from caratflow.plans.star import Star
 from caratflow.session import apply_job_conf
@@ -295,3 +296,134 @@ def enrich_ip_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid visitor address geolocated (invalid ones are reported
     separately by ``invalid_ip_addresses``)."""
     return Star(spark, data_dir).locations
+
+
+# ----------------------------------------------------------------- checks
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Behaviour events whose screen resolution is missing."""
+    return quality.check_not_null(ShopTables(spark, data_dir).shop_events, "resolution", ["event_id"])
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event ids occurring more than once."""
+    return quality.check_unique(ShopTables(spark, data_dir).shop_events, "event_id")
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cart currency symbols without an exchange rate."""
+    t = ShopTables(spark, data_dir)
+    values = t.shop_events.select(F.explode("cart_products.currency").alias("currency"))
+    return quality.check_accepted_values(values, "currency", t.currency_rates, "symbol")
+
+
+def check_between(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendation clicks with a clicked position outside 1-10."""
+    return quality.check_between(ShopTables(spark, data_dir).shop_events, "recommendation_clicked_position",
+                                 1, 10, keep=["event_id"])
+
+
+def run_star_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star's declared data-quality suite, one row per check."""
+    s = Star(spark, data_dir)
+    tables = {**s.dimensions(), "fact_sales": s.fact_with(s.bridge)}
+    return quality.run_checks(tables, quality.star_suite({k: v.columns for k, v in tables.items()}))
+
+
+# ----------------------------------------------------------------- behaviour analytics
+
+def busiest_visitor_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.busiest_visitor_addresses(ShopTables(spark, data_dir).shop_events)
+
+
+def conversion_funnel_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.conversion_funnel_by_store(ShopTables(spark, data_dir).shop_events)
+
+
+def recommendation_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.recommendation_click_through(ShopTables(spark, data_dir).shop_events)
+
+
+def search_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.search_term_counts(ShopTables(spark, data_dir).shop_events)
+
+
+def replayed_checkout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.replayed_checkout_report(ShopTables(spark, data_dir).shop_events)
+
+
+def store_price_format_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.store_price_format_mix(Star(spark, data_dir).checkout_lines)
+
+
+def daily_visitors_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Star(spark, data_dir)
+    return behaviour.daily_visitors_by_country(s.events, s.bridge)
+
+
+def approx_distinct_visitors_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Star(spark, data_dir)
+    return behaviour.approx_distinct_visitors_by_country(s.events, s.bridge)
+
+
+def approx_price_quantiles_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """USD checkout line price quantiles per store."""
+    s = Star(spark, data_dir)
+    lines = sales.with_exchange_rates(s.earliest, s.rates).withColumn("_p", parse_price("price"))
+    priced = lines.filter(F.col("_p").isNotNull()).select(
+        "store_id", (F.col("_p") * F.col("exchange_rate")).cast("double").alias("usd"))
+    return behaviour.approx_price_quantiles_by_store(priced)
+
+
+def approx_top_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.top_viewed_products(ShopTables(spark, data_dir).shop_events)
+
+
+def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.device_sessions(ShopTables(spark, data_dir).shop_events)
+
+
+def bot_traffic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.bot_traffic_scores(ShopTables(spark, data_dir).shop_events)
+
+
+def monthly_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.monthly_revenue_rollup(Star(spark, data_dir).revenue)
+
+
+# ----------------------------------------------------------------- graphs and models
+
+def customer_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices linked by a shared email or shop account form one identity."""
+    ev = ShopTables(spark, data_dir).shop_events.filter(F.col("device_id").isNotNull())
+    email = F.lower(F.trim("email_address"))
+    links = (ev.select(F.col("device_id").alias("node"),
+                       F.explode(F.array(
+                           F.when(email != "", F.concat(F.lit("email:"), email)),
+                           F.when(F.col("user_id_db") != "", F.concat(F.lit("user:"), F.col("user_id_db")))))
+                       .alias("group"))
+             .filter(F.col("group").isNotNull()))
+    nodes = ev.select(F.col("device_id").alias("node"))
+    cc = graph.connected_components(nodes, links)
+    return cc.select(F.col("node").alias("device_id"), F.col("component").alias("identity_id"),
+                     "component_size")
+
+
+def product_recommendation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of products over recommendation clicks (viewed -> recommended)."""
+    ev = ShopTables(spark, data_dir).shop_events
+    clicks = behaviour.distinct_events(
+        ev.filter(F.col("collection").isin(behaviour.CLICK_EVENT, "listing_page_recommendation_clicked")),
+        ["viewing_product_id", "recommendation_product_id"])
+    edges = (clicks.filter((F.col("viewing_product_id") != "") & (F.col("recommendation_product_id") != ""))
+             .select(F.col("viewing_product_id").alias("src"), F.col("recommendation_product_id").alias("dst"),
+                     F.lit(1.0).alias("weight")))
+    return graph.pagerank(edges).select(F.col("node").alias("product_id"), "rank")
+
+
+def product_recommendations_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.product_recommendations(ShopTables(spark, data_dir).shop_events)
+
+
+def recommendation_click_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.recommendation_click_model(ShopTables(spark, data_dir).shop_events)
