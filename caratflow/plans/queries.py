@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from caratflow.functions.numbers import parse_price
 from caratflow.operators import behaviour, catalog, geo, graph, marts, models, profile, quality, sales, schema
+from caratflow.plans import jobs
 from caratflow.plans.crawl import Crawl
 from caratflow.plans.star import Star
-from caratflow.session import apply_job_conf
+from caratflow.session import apply_job_conf, new_run_dir
 from caratflow.sources import crawl_files, event_lines
 from caratflow.sources.tables import ShopTables
 
@@ -427,3 +428,25 @@ def product_recommendations_model(spark: SparkSession, data_dir: str) -> DataFra
 
 def recommendation_click_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.recommendation_click_model(ShopTables(spark, data_dir).shop_events)
+
+
+# ----------------------------------------------------------------- jobs with written outputs
+
+def export_events_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the behaviour events as JSON lines into a fresh folder under
+    the shared folder; returns the written lines."""
+    return jobs.export_events_jsonl(spark, data_dir, new_run_dir(spark, "export-events"))
+
+
+def replace_published_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the colour dimension twice from the same inputs; the table
+    read back holds exactly one copy."""
+    out = new_run_dir(spark, "published")
+    dim = Star(spark, data_dir).dim_color
+    jobs.replace_published_table(spark, dim, "caratflow_published.dim_color", out)
+    return jobs.replace_published_table(spark, dim, "caratflow_published.dim_color", out)
+
+
+def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the whole star into a fresh folder; returns the fact."""
+    return jobs.publish_star_schema(spark, data_dir, new_run_dir(spark, "star"))
