@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from caratflow.functions.calendar import utc_date
 from caratflow.functions.numbers import normalize_order_id, parse_price, price_format
@@ -101,7 +102,7 @@ def _search_term(s: pd.Series) -> pd.Series:
     return s.map(one)
 
 
-search_term = F.pandas_udf(_search_term, "string")
+search_term = F.pandas_udf(_search_term, StringType())
 
 
 def search_term_counts(events: DataFrame) -> DataFrame:

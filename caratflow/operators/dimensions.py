@@ -89,11 +89,18 @@ def dim_location(bridge: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- colour, metal
 
-def alloy_labels(events: DataFrame) -> DataFrame:
+def option_values(events: DataFrame) -> DataFrame:
+    """Distinct (option_label, value_label, diamond) of every page option
+    element: one scan of the events' options feeds the colour, metal and
+    observed-stone dimensions, and the distinct set is small."""
+    o = events.select(F.explode("option").alias("o"))
+    return o.select(F.col("o.option_label").alias("option_label"), F.col("o.value_label").alias("value_label"),
+                    F.col("o.diamond").alias("diamond")).distinct()
+
+
+def alloy_labels(values: DataFrame) -> DataFrame:
     """value_label of every page option element labelled exactly ``alloy``."""
-    return (events.select(F.explode("option").alias("o"))
-            .filter(F.col("o.option_label") == "alloy")
-            .select(F.col("o.value_label").alias("label")))
+    return values.filter(F.col("option_label") == "alloy").select(F.col("value_label").alias("label"))
 
 
 def color_code(label):
@@ -123,14 +130,16 @@ def _named_codes(codes: DataFrame, names: DataFrame, kind: str, prefix: str) ->
                                   (UNKNOWN_KEY, NOT_DEFINED, NOT_DEFINED)))
 
 
-def dim_color(events: DataFrame, code_names: DataFrame) -> DataFrame:
-    codes = (alloy_labels(events).select(color_code(F.col("label")).alias("code"))
+def dim_color(values: DataFrame, code_names: DataFrame) -> DataFrame:
+    """Colour codes of alloy labels; ``values`` is :func:`option_values`."""
+    codes = (alloy_labels(values).select(color_code(F.col("label")).alias("code"))
              .filter(F.col("code").isNotNull() & (F.col("code") != "")).distinct())
     return _named_codes(codes, code_names, "color", "color")
 
 
-def dim_metal(events: DataFrame, code_names: DataFrame) -> DataFrame:
-    codes = (alloy_labels(events).select(metal_code(F.col("label")).alias("code"))
+def dim_metal(values: DataFrame, code_names: DataFrame) -> DataFrame:
+    """Metal codes of alloy labels; ``values`` is :func:`option_values`."""
+    codes = (alloy_labels(values).select(metal_code(F.col("label")).alias("code"))
              .filter(F.col("code").isNotNull() & (F.col("code") != "")).distinct())
     return _named_codes(codes, code_names, "metal", "metal")
 
@@ -209,14 +218,14 @@ def catalog_stones(picked: DataFrame) -> DataFrame:
     return g.select(F.lower("sku").alias("sku"), "default_title", "configure_quality", "stone_group")
 
 
-def observed_stones(events: DataFrame) -> DataFrame:
-    """Lower-cased stone values chosen in page options."""
-    o = events.select(F.explode("option").alias("o"))
-    lab, val = F.col("o.option_label"), F.col("o.value_label")
+def observed_stones(values: DataFrame) -> DataFrame:
+    """Lower-cased stone values chosen in page options; ``values`` is
+    :func:`option_values`."""
+    lab, val = F.col("option_label"), F.col("value_label")
     picked = F.when(lab.isNotNull() & ~lab.isin("alloy", "pear") & val.isNotNull() & (val != ""),
                     F.lower(val))
-    diamond = F.when(F.col("o.diamond").isNotNull(), F.lower("o.diamond"))
-    both = o.select(F.explode(F.array(picked, diamond)).alias("stone_sku"))
+    diamond = F.when(F.col("diamond").isNotNull(), F.lower("diamond"))
+    both = values.select(F.explode(F.array(picked, diamond)).alias("stone_sku"))
     return both.filter(F.col("stone_sku").isNotNull()).distinct()
 
 

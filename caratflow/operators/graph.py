@@ -7,6 +7,7 @@ since the last checkpoint) and measures convergence with one small action.
 """
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +15,13 @@ from caratflow.session import shared_dir
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it from there.
+    The rows are kept while being written, so the plan runs once."""
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
 
 
 def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:

@@ -1,17 +1,17 @@
 """Joining small lookup tables.
 
 Fixed lookup tables read straight from Parquet (rates, code names, suffixes,
-address ranges) and small tables the jobs have already checkpointed are
-broadcast only after their row count is checked against a bound; above the
-bound the join is left to the planner.  Counting these is cheap (Parquet
-metadata, or a read of small checkpoint files) and the answer is remembered
-per plan.  Lookups derived from large inputs and not materialised are not
+address ranges) and small intermediates the jobs keep are broadcast only
+after their row count is checked against a bound; above the bound the join
+is left to the planner.  Counting these is cheap (Parquet metadata, or the
+count that fills the kept rows) and the answer is remembered per plan.  Lookups derived from large inputs and not materialised are not
 counted, since counting would compute them twice: adaptive execution
 measures them at run time and broadcasts them when they are small, keeping a
 sort-merge join otherwise.
 """
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +32,11 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 
 
 def materialize_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Checkpoint a small shared intermediate into the shared checkpoint
-    folder (cutting its lineage, so it is computed once and survives lost
-    executors) and broadcast it when its checked size allows."""
-    from caratflow.session import shared_dir
-    shared_dir(df.sparkSession)
-    return bounded_broadcast(df.checkpoint(eager=True), max_rows)
+    """Compute a small shared intermediate once and keep it (memory, spilling
+    to disk): later branches of the plan read the kept rows instead of
+    recomputing them, and a lost executor's blocks are recomputed from the
+    lineage.  The count that fills it also decides whether it is broadcast."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = kept.count()
+    _known_small[(df.sparkSession.sparkContext.applicationId, kept.semanticHash())] = n <= max_rows
+    return F.broadcast(kept) if n <= max_rows else kept

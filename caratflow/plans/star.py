@@ -104,13 +104,18 @@ class Star:
     def dim_location(self) -> DataFrame:
         return dims.dim_location(self.bridge)
 
+    @cached_property
+    def option_values(self) -> DataFrame:
+        # one scan of the events' page options for three dimensions
+        return materialize_small(dims.option_values(self.events))
+
     @cached_property
     def dim_color(self) -> DataFrame:
-        return materialize_small(dims.dim_color(self.events, self.code_names))
+        return materialize_small(dims.dim_color(self.option_values, self.code_names))
 
     @cached_property
     def dim_metal(self) -> DataFrame:
-        return materialize_small(dims.dim_metal(self.events, self.code_names))
+        return materialize_small(dims.dim_metal(self.option_values, self.code_names))
 
     @cached_property
     def catalog_stones(self) -> DataFrame:
@@ -118,7 +123,7 @@ class Star:
 
     @cached_property
     def observed_stones(self) -> DataFrame:
-        return dims.observed_stones(self.events)
+        return dims.observed_stones(self.option_values)
 
     @cached_property
     def dim_stone(self) -> DataFrame:
