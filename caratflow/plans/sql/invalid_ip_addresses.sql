@@ -1,7 +1,7 @@
 -- visitor addresses that are not valid address text, with a reason
 WITH addrs AS (SELECT DISTINCT ip FROM shop_events WHERE ip IS NOT NULL AND ip <> ''),
 texts AS (SELECT ip AS txt FROM addrs),
-conv AS (
+conv AS MATERIALIZED (
   -- address text -> (family, fixed-width lower-case hex) for valid addresses
   SELECT txt, 4 AS fam,
          printf('%02x%02x%02x%02x', p[1]::INT, p[2]::INT, p[3]::INT, p[4]::INT) AS hex

@@ -65,12 +65,19 @@ def crawl_documents(files: DataFrame) -> DataFrame:
 
 def locale_members(docs: DataFrame) -> DataFrame:
     """One row per object-valued member of each document: suffix and the
-    listing variant, with the document's identifiers."""
-    m = docs.select("file_name", "written_at", "doc_pos", "product_id",
+    listing variant, with the document's identifiers and its text."""
+    m = docs.select("file_name", "written_at", "doc_pos", "product_id", "doc_text",
                     F.explode(as_members(F.col("doc"))).alias("suffix", "listing"))
     return m.filter(is_object(F.col("listing")))
 
 
+def member_json_text(doc_text: Column, suffix: Column, member: str) -> Column:
+    """JSON text of ``doc[suffix][member]`` as written (member order kept;
+    variants would sort object keys)."""
+    path = F.concat(F.lit("$['"), suffix, F.lit(f"'].{member}"))
+    return F.call_function("get_json_object", doc_text, path)
+
+
 def listing_fields(listing: Column, renames: dict[str, str] | None = None) -> dict[str, Column]:
     """Typed listing columns read from a listing variant, by column name.
 
@@ -106,8 +113,11 @@ def all_listings(files: DataFrame) -> DataFrame:
     """Every locale listing of every document, before deduplication, with
     file_name, written_at and doc_pos for ordering."""
     m = locale_members(crawl_documents(files))
+    cols = listing_fields(F.col("listing"))
+    for media in ("media_image", "media_video"):
+        cols[media] = member_json_text(F.col("doc_text"), F.col("suffix"), media)
     return m.select("file_name", "written_at", "doc_pos", "product_id", "suffix",
-                    *typed_listing(F.col("listing")))
+                    *[c.alias(n) for n, c in cols.items()])
 
 
 def load_product_files(files: DataFrame) -> DataFrame:
