@@ -14,8 +14,11 @@ from caratflow.sources.tables import read_table
 
 
 OPTION_TYPE = "array<struct<option_label:string,option_id:bigint,value_label:string,value_id:bigint>>"
-EXTRA_OPTION = F.struct(F.lit("extra").alias("option_label"), F.lit(1).cast("bigint").alias("option_id"),
-                        F.lit("x").alias("value_label"), F.lit(2).cast("bigint").alias("value_id"))
+
+
+def extra_option():
+    return F.struct(F.lit("extra").alias("option_label"), F.lit(1).cast("bigint").alias("option_id"),
+                    F.lit("x").alias("value_label"), F.lit(2).cast("bigint").alias("value_id"))
 
 
 def scratch() -> str:
@@ -71,7 +74,7 @@ def test_replays_and_options_do_not_change_quantity(spark, sf001):
               .withColumn("time_stamp", F.col("time_stamp") + 86400)
               .withColumn("order_id", F.concat("order_id", F.lit(".0")))
               .withColumn("cart_products", F.transform("cart_products", lambda c: c.withField(
-                  "option", F.concat(F.coalesce(c["option"], F.array().cast(OPTION_TYPE)), F.array(EXTRA_OPTION))))))
+                  "option", F.concat(F.coalesce(c["option"], F.array().cast(OPTION_TYPE)), F.array(extra_option()))))))
     more = events.unionByName(replay)
     after = {(r.order_id, r.product_id, r.ip_address): r.quantity
              for r in sales.order_quantities(Star(spark, sf001, events=more).earliest).collect()}
