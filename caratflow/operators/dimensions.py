@@ -92,8 +92,13 @@ def dim_location(bridge: DataFrame) -> DataFrame:
 def option_values(events: DataFrame) -> DataFrame:
     """Distinct (option_label, value_label, diamond) of every page option
     element: one scan of the events' options feeds the colour, metal and
-    observed-stone dimensions, and the distinct set is small."""
-    o = events.select(F.explode("option").alias("o"))
+    observed-stone dimensions, and the distinct set is small.  The three
+    fields are taken from the option list before it is exploded, so the
+    Parquet scan reads only those fields of each element."""
+    zipped = F.arrays_zip(F.col("option.option_label").alias("option_label"),
+                          F.col("option.value_label").alias("value_label"),
+                          F.col("option.diamond").alias("diamond"))
+    o = events.select(F.explode(zipped).alias("o"))
     return o.select(F.col("o.option_label").alias("option_label"), F.col("o.value_label").alias("value_label"),
                     F.col("o.diamond").alias("diamond")).distinct()
 
