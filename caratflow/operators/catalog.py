@@ -207,17 +207,27 @@ def worklist_outcomes(entries: DataFrame, decided: DataFrame) -> DataFrame:
     return entries.join(d, "url", "inner")
 
 
+def _group_stops(entries_out: DataFrame) -> DataFrame:
+    """Per (product, suffix): first ok position, first 404 position, and the
+    first entry that is either (the stop).  An aggregation, combined
+    map-side, so a product with very many URLs is not sorted in one task."""
+    stop = F.min(F.when(F.col("outcome").isin(OK, NOT_FOUND),
+                        F.struct(F.col("position").alias("p"), F.col("outcome").alias("o"))))
+    return entries_out.groupBy("product_id", "suffix").agg(
+        F.min(F.when(F.col("outcome") == OK, F.col("position"))).alias("_ok"),
+        F.min(F.when(F.col("outcome") == NOT_FOUND, F.col("position"))).alias("_nf"),
+        stop.alias("_stop"))
+
+
 def first_successful(entries_out: DataFrame, stop_on_404: bool = True) -> DataFrame:
     """Per (product, suffix) the first entry with outcome ok, unless a 404
     comes before it (when ``stop_on_404``).  Rows keep their payload."""
-    w = Window.partitionBy("product_id", "suffix")
-    first_ok = F.min(F.when(F.col("outcome") == OK, F.col("position"))).over(w)
-    first_404 = F.min(F.when(F.col("outcome") == NOT_FOUND, F.col("position"))).over(w)
-    e = entries_out.withColumn("_ok", first_ok).withColumn("_nf", first_404)
-    chosen = (F.col("position") == F.col("_ok"))
+    g = _group_stops(entries_out)
+    chosen = F.col("_ok").isNotNull()
     if stop_on_404:
         chosen = chosen & (F.col("_nf").isNull() | (F.col("_nf") > F.col("_ok")))
-    return e.filter(chosen).drop("_ok", "_nf")
+    picks = g.filter(chosen).select("product_id", "suffix", F.col("_ok").alias("position"))
+    return entries_out.join(picks, ["product_id", "suffix", "position"])
 
 
 def first_successful_listing(entries_out: DataFrame, stop_on_404: bool = True) -> DataFrame:
@@ -227,10 +237,8 @@ def first_successful_listing(entries_out: DataFrame, stop_on_404: bool = True) -
 def route_fetch_errors(entries_out: DataFrame) -> DataFrame:
     """Failures before each group's stop (first ok or 404) by bucket; a 404
     stop also puts every entry of the group in bucket 404."""
-    w = Window.partitionBy("product_id", "suffix")
-    stop = F.min(F.when(F.col("outcome").isin(OK, NOT_FOUND),
-                        F.struct(F.col("position").alias("p"), F.col("outcome").alias("o")))).over(w)
-    e = entries_out.withColumn("_stop", stop)
+    stops = _group_stops(entries_out).select("product_id", "suffix", "_stop")
+    e = entries_out.join(stops, ["product_id", "suffix"])
     before = F.col("_stop").isNull() | (F.col("position") < F.col("_stop.p"))
     mapping = F.create_map(*[x for kv in ERROR_BUCKETS.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
     by_kind = e.filter(before).select(F.element_at(mapping, F.col("outcome")).alias("bucket"),

@@ -56,13 +56,17 @@ def earliest_checkouts(lines: DataFrame) -> DataFrame:
     """Keep each sale's lines at its earliest checkout time (ties kept).
 
     Order ids are normalised first, so ``910`` and ``910.0`` are one sale and
-    a later replay in either form is removed.
+    a later replay in either form is removed.  The earliest time per sale is
+    an aggregation (combined map-side) joined back on the sale key: a sale
+    replayed very many times is a skewed join key, which adaptive execution
+    splits, where a window would sort all its lines in one task.  The result
+    stays partitioned by the sale key for the per-sale steps that follow.
     """
     norm = (lines.withColumn("order_id", normalize_order_id("order_id"))
             .filter(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()
                     & F.col("ip_address").isNotNull()))
-    first = F.min("time_stamp").over(Window.partitionBy(*SALE_KEY))
-    return (norm.withColumn("_first", first)
+    first = norm.groupBy(*SALE_KEY).agg(F.min("time_stamp").alias("_first"))
+    return (norm.join(first, SALE_KEY)
             .filter(F.col("time_stamp") == F.col("_first"))
             .select(*LINE_COLUMNS))
 

@@ -327,7 +327,7 @@ def check_between(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_star_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star's declared data-quality suite, one row per check."""
     s = Star(spark, data_dir)
-    tables = {**s.dimensions(), "fact_sales": s.fact_with(s.bridge)}
+    tables = {**s.dimensions(), "fact_sales": s.fact}
     return quality.run_checks(tables, quality.star_suite({k: v.columns for k, v in tables.items()}))
 
 
