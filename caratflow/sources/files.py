@@ -88,6 +88,13 @@ def publish_table(df: DataFrame, name: str, base_dir: str, partition_by: list[st
     return location
 
 
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Publish a model as a view: readers get the current plan, recomputed
+    on read (cheap models, or ones that must always reflect their inputs)."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
 def append_table(df: DataFrame, name: str, path: str) -> None:
     """Create ``database.table`` at ``path`` if absent, then append ``df``."""
     spark = df.sparkSession
