@@ -7,11 +7,12 @@ unknown member get one extra row with key ``-1`` and text ``Not Defined``.
 """
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caratflow.functions.calendar import date_id, sunday_week, utc_date
 from caratflow.functions.keys import NOT_DEFINED, UNKNOWN_KEY, md5_key, not_defined
+from caratflow.operators.dedupe import keep_one_per_key
 from caratflow.operators.geo import location_key_text
 from caratflow.operators.lookups import bounded_broadcast
 
@@ -171,13 +172,12 @@ def pick_product_listing(listings: DataFrame) -> DataFrame:
             .when(F.col("product_name").rlike(PLAIN_NAME), 2).otherwise(3))
     rank_key = (F.when(F.col("tier") == 1, F.col("min_price"))
                 .when(F.col("tier") == 2, F.col("product_name")).otherwise(F.lit("")))
-    w = Window.partitionBy("product_id").orderBy("tier", "_rank_key", "suffix")
     p = (listings.filter(F.col("product_id").isNotNull())
          .select("product_id", "suffix", "product_name", "sku", "attribute_set_id", "type_id",
                  "min_price", "max_price", "collection_id", "product_type_value", "category",
                  "store_code", "gender", "stone", "color", "alloy")
-         .withColumn("tier", tier).withColumn("_rank_key", rank_key)
-         .withColumn("_rn", F.row_number().over(w)).filter("_rn = 1"))
+         .withColumn("tier", tier).withColumn("_rank_key", rank_key))
+    p = keep_one_per_key(p, ["product_id"], ["tier", "_rank_key", "suffix"])
     cols = {c: not_defined(c) for c in PICKED_TEXT}
     cols["store_code"] = not_defined("store_code", "-1")
     cols["attribute_set_id"] = F.coalesce("attribute_set_id", F.lit(UNKNOWN_KEY).cast("bigint"))
@@ -250,8 +250,7 @@ def dim_stone(catalog: DataFrame, observed: DataFrame) -> DataFrame:
                        "stone_group string, _src int",
                        (UNKNOWN_KEY, NOT_DEFINED, NOT_DEFINED, NOT_DEFINED, NOT_DEFINED, 2))
     rows = cat.unionByName(obs).filter(F.col("sku").isNotNull() & (F.col("sku") != "")).unionByName(unknown)
-    w = Window.partitionBy("stone_name").orderBy(
-        "_src", F.col("sku").asc_nulls_last(), F.col("configure_quality").asc_nulls_last(),
-        F.col("stone_group").asc_nulls_last())
-    return (rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
+    order = ["_src", F.col("sku").asc_nulls_last(), F.col("configure_quality").asc_nulls_last(),
+             F.col("stone_group").asc_nulls_last()]
+    return (keep_one_per_key(rows, ["stone_name"], order)
             .select("stone_id", "sku", "stone_name", "configure_quality", "stone_group"))

@@ -158,9 +158,6 @@ class Star:
     def fact(self) -> DataFrame:
         return sales.fact_sales(self.staged, self.sale_locations, self.as_of)
 
-    def fact_with(self, locations: DataFrame) -> DataFrame:
-        return sales.fact_sales(self.staged, locations, self.as_of)
-
     # marts ------------------------------------------------------------
     @cached_property
     def revenue(self) -> DataFrame:

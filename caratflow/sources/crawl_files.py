@@ -9,11 +9,12 @@ latest file wins, then the later document in that file.
 """
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caratflow.functions.json_text import as_elements, as_members, is_array, is_object, with_strict_json
 from caratflow.functions.json_values import variant_double, variant_integer, variant_text
+from caratflow.operators.dedupe import keep_one_per_key
 
 STONE_TYPE = ("array<struct<option_id:string,option_type_id:string,sku:string,default_title:string,"
               "configure_quality:string,stone_group:string>>")
@@ -122,7 +123,5 @@ def all_listings(files: DataFrame) -> DataFrame:
 
 def load_product_files(files: DataFrame) -> DataFrame:
     """One typed listing per (product_id, suffix); later recrawls win."""
-    w = Window.partitionBy("product_id", "suffix").orderBy(
-        F.col("written_at").desc(), F.col("file_name").desc(), F.col("doc_pos").desc())
-    return (all_listings(files).withColumn("_rn", F.row_number().over(w))
-            .filter("_rn = 1").select(*LISTING_COLUMNS))
+    latest = [F.col("written_at").desc(), F.col("file_name").desc(), F.col("doc_pos").desc()]
+    return keep_one_per_key(all_listings(files), ["product_id", "suffix"], latest).select(*LISTING_COLUMNS)
