@@ -16,15 +16,6 @@ def _has(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant").isNotNull()
 
 
-def strict_json(col: Column | str) -> Column:
-    """The variant of a text that is exactly one JSON value, else NULL."""
-    c = F.col(col) if isinstance(col, str) else col
-    one = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
-    two = F.try_parse_json(F.concat(F.lit("["), c, F.lit(",0]")))
-    ok = (_has(one, "$[0]") & ~_has(one, "$[1]") & _has(two, "$[1]") & ~_has(two, "$[2]"))
-    return F.when(ok, F.try_variant_get(one, "$[0]", "variant"))
-
-
 def with_strict_json(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     """Add ``out_col``: the variant of ``text_col`` when it is exactly one
     JSON value.  The two wrapped parses are computed once each, in their own

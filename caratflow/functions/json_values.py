@@ -7,23 +7,6 @@ from pyspark.sql import functions as F
 INTEGER_VARIANT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def variant_kind(v: Column) -> Column:
-    """The JSON kind of a variant as the names a Python reader would give:
-    str, int, float, bool, NoneType, list or dict.  A number with a fraction
-    or exponent is float; an integer too large for a long is still int."""
-    s = F.schema_of_variant(v)
-    return (F.when(v.isNull(), F.lit(None))
-            .when(s == "VOID", "NoneType")
-            .when(s == "STRING", "str")
-            .when(s == "BOOLEAN", "bool")
-            .when(s.isin(*INTEGER_VARIANT_TYPES), "int")
-            .when(s.startswith("DECIMAL") & s.endswith(",0)") & ~F.to_json(v).rlike(r"[.eE]"), "int")
-            .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"), "float")
-            .when(s.startswith("ARRAY"), "list")
-            .when(s.startswith("OBJECT"), "dict")
-            .otherwise(s))
-
-
 def variant_text(v: Column) -> Column:
     """A JSON value as text: strings unquoted, null as NULL, anything else as
     its JSON text (booleans true/false, numbers, arrays, objects)."""

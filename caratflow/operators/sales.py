@@ -45,11 +45,15 @@ def checkout_lines(events: DataFrame) -> DataFrame:
         F.col("line.currency").alias("currency"))
 
 
-def checkout_order_rejects(lines: DataFrame) -> DataFrame:
-    """Checkout lines dropped because their order id is not a number."""
-    return (lines.filter(F.col("order_id").isNotNull() & normalize_order_id("order_id").isNull())
-            .select("event_id", "position", "order_id",
-                    F.lit("order id is not a number").alias("reason")))
+def checkout_rejects(lines: DataFrame) -> DataFrame:
+    """Checkout lines set aside, with the reason: an order id that is not a
+    number (the line is dropped from sales), or a price text that cannot be
+    read (the line adds no price to its sale)."""
+    bad_order = lines.filter(F.col("order_id").isNotNull() & normalize_order_id("order_id").isNull()) \
+        .select("event_id", "position", "order_id", "price", F.lit("order id is not a number").alias("reason"))
+    bad_price = lines.filter(F.col("price").isNotNull() & parse_price("price").isNull()) \
+        .select("event_id", "position", "order_id", "price", F.lit("price cannot be read").alias("reason"))
+    return bad_order.unionByName(bad_price)
 
 
 def earliest_checkouts(lines: DataFrame) -> DataFrame:

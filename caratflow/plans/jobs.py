@@ -28,7 +28,8 @@ STAR_DIMENSIONS = ["dim_date", "dim_customer", "dim_store", "dim_location", "dim
 def publish_star_schema(spark: SparkSession, data_dir: str, out_dir: str, database: str = "shop_star",
                         as_of: _dt.datetime | None = None, fail_on_check: bool = False) -> DataFrame:
     """Build and publish the eight dimensions, the sales fact (partitioned
-    by month), both marts and the check report, all from one set of inputs.
+    by month), both marts, the check report and the checkout lines set aside
+    (``checkout_rejects``), all from one set of inputs.
 
     Dimensions are published first and the fact and marts are built from the
     published tables, so every fact key refers to a published row.  Each
@@ -42,6 +43,7 @@ def publish_star_schema(spark: SparkSession, data_dir: str, out_dir: str, databa
         return spark.table(f"{database}.{table}")
 
     dims = {name: pub(df, name) for name, df in s.dimensions().items()}
+    pub(sales.checkout_rejects(s.checkout_lines), "checkout_rejects")
     bridge = pub(s.bridge, "ip_location_bridge")
     staged = sales.staged_sales(s.earliest, s.picked, dims["dim_color"], dims["dim_metal"],
                                 dims["dim_stone"], s.rates)

@@ -106,10 +106,6 @@ def listing_fields(listing: Column, renames: dict[str, str] | None = None) -> di
     return out
 
 
-def typed_listing(listing: Column) -> list[Column]:
-    return [c.alias(n) for n, c in listing_fields(listing).items()]
-
-
 def all_listings(files: DataFrame) -> DataFrame:
     """Every locale listing of every document, before deduplication, with
     file_name, written_at and doc_pos for ordering."""

@@ -106,7 +106,7 @@ def test_publish_star_schema(spark, sf0001):
     fact = jobs.publish_star_schema(spark, sf0001, out, database="tests_star")
     want = sorted(map(tuple, queries.fact_sales(spark, sf0001).collect()))
     assert sorted(map(tuple, fact.collect())) == want
-    for t in jobs.STAR_DIMENSIONS + ["revenue_analysis", "product_performance", "check_report"]:
+    for t in jobs.STAR_DIMENSIONS + ["revenue_analysis", "product_performance", "check_report", "checkout_rejects"]:
         assert spark.catalog.tableExists(f"tests_star.{t}")
     again = jobs.publish_star_schema(spark, sf0001, out, database="tests_star")
     assert sorted(map(tuple, again.collect())) == want
@@ -120,3 +120,15 @@ def test_rate_seed_round_trip(spark, odd):
     rates.coalesce(1).write.option("header", True).csv(path)
     back = files.read_csv_table(spark, path, files.RATE_SEED_SCHEMA)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rates.collect()))
+
+
+def test_checkout_rejects(spark):
+    rows = [("e1", 1, 1, "910.0", "1.2.3.4", "d", "t", "1", 5, 1, None, "12d", "$"),
+            ("e1", 2, 1, "abc", "1.2.3.4", "d", "t", "1", 6, 1, None, "10", "$"),
+            ("e2", 1, 1, "911", "1.2.3.4", "d", "t", "1", 7, 1, None, "1.234,56", "€")]
+    lines = spark.createDataFrame(rows, ", ".join(f"{c} {t}" for c, t in zip(
+        sales.LINE_COLUMNS, ["string", "int", "bigint", "string", "string", "string", "string", "string", "bigint",
+                             "bigint", "array<struct<option_label:string,option_id:bigint,value_label:string,value_id:bigint>>",
+                             "string", "string"])))
+    got = {(r.event_id, r.position, r.reason) for r in sales.checkout_rejects(lines).collect()}
+    assert got == {("e1", 1, "price cannot be read"), ("e1", 2, "order id is not a number")}
