@@ -5,8 +5,8 @@ A sale is (normalised order id, product id, visitor address).  The chain is
   checkout_lines -> earliest_checkouts -> (order_quantities, normalize_prices,
   attach_exchange_rates, resolve_line_options) -> stage_sales -> fact_sales
 
-Everything after ``earliest_checkouts`` is keyed by the sale, so the window
-that removes replays and the aggregation that stages a sale share one hash
+Everything after ``earliest_checkouts`` is keyed by the sale, so the join that
+removes replays and the aggregation that stages a sale share one hash
 partitioning on the sale key; option lookups are broadcast when their
 checked size allows it and otherwise joined by their own keys.
 """
