@@ -2,10 +2,11 @@
 and published tables.
 
 Publishing replaces a catalog table atomically from a reader's view: the new
-version is written completely to a fresh folder, and only then is the table
-pointed at it (``ALTER TABLE ... SET LOCATION``).  A failed write leaves the
-old version in place; readers never see a half-written table.  Old versions
-are left for the operator's retention policy.
+version is written completely to a fresh folder and registered as a table of
+its own (partitions included), and only then is the published name, a view,
+pointed at it in one catalog change.  A failed write leaves the old version
+in place; readers never see a half-written or mixed table.  Old versions are
+left for the operator's retention policy.
 """
 from __future__ import annotations
 
@@ -57,34 +58,30 @@ def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
             .option("multiLine", True).option("mode", "FAILFAST").csv(path))
 
 
-def _table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
-
-
 def publish_table(df: DataFrame, name: str, base_dir: str, partition_by: list[str] | None = None) -> str:
-    """Replace (or create) catalog table ``name`` with ``df``.
+    """Replace (or create) the published table ``name`` with ``df``.
 
     ``name`` is ``database.table``; the database is created if needed.  The
-    rows are written to ``<base_dir>/<table>/v-<id>`` and the table is then
-    pointed there.  Returns the new location.
+    rows are written to ``<base_dir>/<table>/v-<id>``, registered as table
+    ``<table>__v_<id>``, and ``name`` becomes a view of that version.
+    Returns the new location.
     """
     spark = df.sparkSession
     db, table = name.split(".", 1)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
-    location = f"{base_dir.rstrip('/')}/{table}/v-{uuid.uuid4().hex[:12]}"
+    version = uuid.uuid4().hex[:12]
+    location = f"{base_dir.rstrip('/')}/{table}/v-{version}"
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(location)
-    if _table_exists(spark, name):
-        spark.sql(f"ALTER TABLE `{db}`.`{table}` SET LOCATION '{location}'")
-    else:
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-        part = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-        spark.sql(f"CREATE TABLE `{db}`.`{table}` ({cols}) USING parquet{part} LOCATION '{location}'")
+    versioned = f"`{db}`.`{table}__v_{version}`"
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    part = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {versioned} ({cols}) USING parquet{part} LOCATION '{location}'")
     if partition_by:
-        spark.sql(f"ALTER TABLE `{db}`.`{table}` RECOVER PARTITIONS")
-    spark.sql(f"REFRESH TABLE `{db}`.`{table}`")
+        spark.sql(f"ALTER TABLE {versioned} RECOVER PARTITIONS")
+    spark.sql(f"CREATE OR REPLACE VIEW `{db}`.`{table}` AS SELECT * FROM {versioned}")
     return location
 
 

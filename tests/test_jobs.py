@@ -132,3 +132,13 @@ def test_checkout_rejects(spark):
                              "string", "string"])))
     got = {(r.event_id, r.position, r.reason) for r in sales.checkout_rejects(lines).collect()}
     assert got == {("e1", 1, "price cannot be read"), ("e1", 2, "order id is not a number")}
+
+
+def test_republishing_a_partitioned_table_replaces_every_partition(spark):
+    out = scratch()
+    first = spark.createDataFrame([(1, "202004", "old"), (2, "202005", "old")], "k int, year_month string, v string")
+    files.publish_table(first, "tests_parts.t", out, ["year_month"])
+    second = spark.createDataFrame([(1, "202004", "new"), (3, "202006", "new")], "k int, year_month string, v string")
+    files.publish_table(second, "tests_parts.t", out, ["year_month"])
+    got = sorted((r.k, r.year_month, r.v) for r in spark.table("tests_parts.t").collect())
+    assert got == [(1, "202004", "new"), (3, "202006", "new")]
