@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caratflow.llm import decontaminate, exact_dedup, language_id
+from caratflow.llm import decontaminate, exact_dedup, language_id, near_dedup
 from caratflow.sources.tables import read_table
 
 
@@ -36,3 +36,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     languages = language_id.learn_languages(docs.filter(~held_out))
     told = language_id.identify_languages(docs, languages, keep=("doc_id",)).withColumn("doc_id", F.col("row.doc_id"))
     return told.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of each group that near copies link together."""
+    return near_dedup.mark_near_copies(read_table(spark, data_dir, "documents"))
