@@ -24,31 +24,49 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return out
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def components_of_pairs(pairs: DataFrame) -> DataFrame:
+    """Label linked nodes with the smallest node of their component.
+
+    ``pairs`` has two columns of one type, the ends of each link.  Returns
+    (node, component) for every node with a link to another one, except that
+    the smallest node of a component is left out (it labels itself).
+
+    Rounds alternate two steps.  The large-star step links every larger
+    neighbour of a node to the smallest node it sees; the small-star step does
+    the same for the smaller neighbours.  Long chains halve again and again
+    until each component is one star, which a further round leaves unchanged.
+    """
+    a, b = (F.col(c) for c in pairs.columns)
+    edges = _checkpoint(pairs.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("low"))
+                        .filter("node <> low").distinct())
+    state = None
+    while (now := edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "low"))).first()) != state:
+        state = now
+        both = edges.union(edges.select(F.col("low").alias("node"), F.col("node").alias("low")))
+        lowest = both.groupBy("node").agg(F.min("low").alias("m")).select("node", F.least("node", "m").alias("m"))
+        large = (both.join(lowest, "node").filter("low > node")
+                 .select(F.col("low").alias("node"), F.col("m").alias("low")).distinct())
+        lowest = large.groupBy("node").agg(F.min("low").alias("m"))
+        small = large.join(lowest, "node").filter("low <> m").select(F.col("low").alias("node"), F.col("m").alias("low"))
+        edges = _checkpoint(small.union(lowest.select("node", F.col("m").alias("low"))).distinct())
+    return edges.select("node", F.col("low").alias("component"))
+
+
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has ``node``; ``links`` has (``node``, ``group``): nodes that
-    share a group are linked (a bipartite node-group graph, so a group of
-    many nodes never expands into all its pairs).  Labels flow node -> group
-    -> node as minima; a hot group is just one key of two map-side combined
-    min-aggregations.  Returns (node, component, component_size).
+    share a group are linked.  A group links its nodes to its smallest one, so
+    it never expands into all its pairs.  Returns (node, component,
+    component_size).
     """
-    links = _checkpoint(links.select("node", "group").distinct())
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node"))
-    labels = _checkpoint(labels)
-    for _ in range(max_rounds):
-        group_min = (links.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel")))
-        node_min = (links.join(group_min, "group").groupBy("node").agg(F.min("glabel").alias("nlabel")))
-        new = (labels.join(node_min, "node", "left")
-               .select("node", F.least("label", F.coalesce("nlabel", "label")).alias("label"),
-                       (F.col("nlabel") < F.col("label")).alias("_changed")))
-        new = _checkpoint(new)
-        changed = new.filter("_changed").limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "component_size")
+    links = links.select("node", "group").distinct()
+    smallest = links.groupBy("group").agg(F.min("node").alias("first"))
+    labels = components_of_pairs(links.join(smallest, "group").select("node", "first"))
+    labels = (nodes.select("node").distinct().join(labels, "node", "left")
+              .select("node", F.coalesce("component", "node").alias("component")))
+    return labels.join(labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")), "component").select(
+        "node", "component", "component_size")
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_rounds: int = 1000,
@@ -64,7 +82,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
     point divided by its sum.  A round is then one join with the edges and
     one aggregation, with no global term, and several rounds run as one plan
     between checkpoints.  Stops when a round changes the ranks by less than
-    ``tol`` in total.  Returns (node, rank).
+    ``tol`` in total, and raises if that takes more than ``max_rounds``.
+    Returns (node, rank).
     """
     e = edges.groupBy("src", "dst").agg(F.sum("weight").alias("w"))
     out = e.groupBy("src").agg(F.sum("w").alias("w_out"))
@@ -77,7 +96,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
     x = _checkpoint(nodes.withColumn("x", F.lit(1.0 / n)))
     base = (1.0 - damping) / n
     rounds = 0
-    while rounds < max_rounds:
+    while True:
+        if rounds >= max_rounds:
+            raise RuntimeError(f"ranks still change by more than {tol} after {rounds} rounds")
         prev = x
         for _ in range(rounds_per_check):
             contrib = (e.join(x.withColumnRenamed("node", "src"), "src")
