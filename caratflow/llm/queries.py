@@ -4,10 +4,14 @@ Every function takes (spark, data_dir) and reads whole tables.
 """
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caratflow.llm import decontaminate, exact_dedup, language_id, near_dedup
+from caratflow.llm import (chat, decontaminate, exact_dedup, language_id, near_dedup, pieces, quality, repeated_text,
+                           toxicity, warc)
+from caratflow.session import new_run_dir
 from caratflow.sources.tables import read_table
 
 
@@ -41,3 +45,63 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of each group that near copies link together."""
     return near_dedup.mark_near_copies(read_table(spark, data_dir, "documents"))
+
+
+def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected quality grade of each document, and whether it is good enough to keep."""
+    docs = read_table(spark, data_dir, "documents")
+    model = quality.learn_grades(docs, graded(read_table(spark, data_dir, "labels")))
+    return quality.grade_documents(docs, model, keep=("doc_id",)).select(
+        "row.doc_id", "expected_grade", "tail_probability", (F.col("tail_probability") >= 0.5).alias("kept"))
+
+
+def graded(labels: DataFrame) -> DataFrame:
+    """Grades from the labels: 0 for poor text, 1 for good but toxic text, 2 for good clean text."""
+    return labels.select("doc_id", F.when(F.col("quality") == 0, 0).otherwise(2 * F.col("quality") - F.col("toxic"))
+                         .alias("grade"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are toxic.  The chain first tells poor text, whose form hides words, then toxic text."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("poor"), "toxic")
+    chain = toxicity.learn_chain(docs, labels, ["poor", "toxic"])
+    poor, toxic = (F.col("probabilities")[i] for i in range(2))
+    return toxicity.rate_toxicity(docs, chain, keep=("doc_id",)).select(
+        "row.doc_id", poor.alias("poor_probability"), toxic.alias("toxic_probability"), (toxic >= 0.5).alias("toxic"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The token ids of each document, and whether decoding them gives back the text."""
+    model = pieces.load_model(model_path())
+    tokens = pieces.encode_texts(read_table(spark, data_dir, "documents"), model, keep=("doc_id", "text"))
+    back = pieces.decode_tokens(tokens, model)
+    return back.select("row.row.doc_id", F.size("row.token_ids").alias("n_tokens"), "row.token_ids",
+                       F.col("text").eqNullSafe(F.col("row.row.text")).alias("lossless"))
+
+
+def model_path() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, read the archives back, and tell repeated payloads from first ones."""
+    folder = new_run_dir(spark, "archives")
+    pages = read_table(spark, data_dir, "pages").select(
+        F.col("page_id").alias("key"), F.col("url").alias("uri"), F.col("html").cast("binary").alias("payload"))
+    warc.write_archives(pages, f"{folder}/warc", segment_bytes=16_384)
+    warc.read_archives(spark, f"{folder}/warc").select(
+        F.col("key").cast("long").alias("page_id"), F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest")).write.parquet(f"{folder}/records")
+    return warc.mark_revisits(spark.read.parquet(f"{folder}/records"))
+
+
+def dialogue_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as each of its speakers sees it, ready for training."""
+    return chat.rotate_perspectives(read_table(spark, data_dir, "conversations"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats passages that stand earlier in the corpus."""
+    return repeated_text.remove_repeats(read_table(spark, data_dir, "documents")).drop("kept")

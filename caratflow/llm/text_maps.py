@@ -36,7 +36,7 @@ def map_texts(docs: DataFrame, find: Callable[[], Callable[[pa.Array], list]], f
         types = [to_arrow_type(f.dataType) for f in fields]
         look = find()
         for batch in batches:
-            for piece in _pieces(batch):
+            for piece in pieces_of(batch):
                 columns = look(piece.column("text"))
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("row"), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
@@ -45,7 +45,7 @@ def map_texts(docs: DataFrame, find: Callable[[], Callable[[pa.Array], list]], f
     return packed.mapInArrow(run, schema)
 
 
-def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def pieces_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Slices of at most PIECE_BYTES of text, or one longer text."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False),
                      dtype=np.int64)
