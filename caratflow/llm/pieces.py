@@ -150,4 +150,4 @@ def decode_tokens(tokens: DataFrame, model: PieceModel) -> DataFrame:
                          for ids in part.column("token_ids").to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(texts, pa.string())], names=["row", "text"])
 
-    return packed.mapInArrow(decode, packed.select("row", F.lit("").alias("text")).schema)
+    return packed.mapInArrow(decode, packed.select("row", F.lit(None).cast("string").alias("text")).schema)

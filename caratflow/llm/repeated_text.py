@@ -8,12 +8,13 @@ rank) of a growing piece of text, and leave as soon as that piece is unique:
    string inside all of theirs that is chosen by its content alone.  Equal
    strings have equal anchors.  Runs are sorted by the 37 bytes at the anchor.
 2. Runs whose whole text repeats are settled at once.  The first of them, and
-   runs that share only those 37 bytes, go on with their text.
-3. These are taken apart into positions and ranked by the full length.
+   runs that share only those 37 bytes, are cut into cells of 8 positions, which
+   are sorted by the 93 bytes that all strings of a cell contain.
+3. What is left then is cut into positions and sorted by all 100 bytes.
 
 Sorting deals rows out by ranges, so a passage in very many documents spreads
 over several tasks.  Groups that reach the edge of a batch are passed on to the
-next step, which settles them like all others.
+next round; after the last one, few are left and an aggregation settles them.
 """
 from __future__ import annotations
 
@@ -31,7 +32,12 @@ from caratflow.session import new_run_dir
 SEED = 16  # bytes that choose an anchor
 WINDOW = 64  # starts that compete for one
 
-_PLACE = "doc long, twin int, start int, n int"  # n neighbouring starts in one text
+CELLS = (8, 1)  # positions that stay together in the later rounds
+
+# n neighbouring starts in one text, and the position of their anchor
+_RUN = "doc long, twin int, start int, n int, anchor int"
+# hashes of the bytes that all their strings contain, and of all bytes that any does
+_RANKED = f"{_RUN}, core long, hull long"
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -50,42 +56,45 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"),
                         F.hash(text).alias("twin"), text.alias("text"))
-    runs = texts.select("doc", "twin", "text").mapInArrow(
-        lambda batches: _find_runs(batches, length), f"{_PLACE}, core long, hull long")
-    _sorted(runs, "core", "hull").mapInArrow(_settle_runs, f"{_PLACE}, core long").write.parquet(f"{folder}/runs")
-
-    by_text = _by_document(spark.read.parquet(f"{folder}/runs"), "runs", "core")
-    (texts.join(by_text, ["doc", "twin"], "left")  # only texts with repeats are kept at hand
+    runs = texts.select("doc", "twin", "text").mapInArrow(lambda batches: _find_runs(batches, length), _RANKED)
+    runs = _settled(runs, f"{folder}/runs")
+    (texts.join(_by_document(runs), ["doc", "twin"], "left")  # only texts with repeats are kept at hand
      .select("doc_id", "doc", "twin", "runs", F.when(F.col("runs").isNotNull(), F.col("text")).alias("text"),
              F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("sha256"))
      .write.parquet(f"{folder}/texts"))
     texts = spark.read.parquet(f"{folder}/texts")
-    context = F.substring(F.col("text").cast("binary"), F.col("r.start") + 1, F.col("r.n") + length - 1)
-    unsettled = (texts.select("doc", "twin", "text", F.explode("runs").alias("r")).filter("r.core is not null")
-                 .select("doc", "twin", "r.start", "r.n", "r.core", context.alias("context")))
-    (_sorted(unsettled, "core").mapInArrow(lambda batches: _settle_positions(batches, length), f"{_PLACE}, rank long")
-     .write.parquet(f"{folder}/positions"))
-
-    positions = spark.read.parquet(f"{folder}/positions")
-    edge = positions.filter("rank is not null")
+
+    unsettled = texts.filter(F.exists("runs", lambda r: r["core"].isNotNull())).select("doc", "twin", "text", "runs")
+    rounds = []
+    for cell in CELLS:
+        cells = unsettled.mapInArrow(lambda batches, cell=cell: _cut_runs(batches, length, cell), _RANKED)
+        rounds.append(_settled(cells, f"{folder}/cells-{cell}"))
+        unsettled = texts.select("doc", "twin", "text").join(
+            _by_document(rounds[-1].filter("core is not null")), ["doc", "twin"])
+    edge = rounds[-1].filter("core is not null")
     place = F.struct("doc", "start", "twin")
-    first = edge.groupBy("rank").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first <> last")
-    later = edge.join(first, "rank").filter(place != F.col("first")).select(positions.columns)
-    repeats = _by_document(positions.filter("rank is null").unionByName(later), "positions", "rank")
+    first = edge.groupBy("core").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first <> last")
+    later = edge.join(first, "core").filter(place != F.col("first")).select(edge.columns)
+    repeats = later
+    for found in rounds:
+        repeats = repeats.unionByName(found.filter("core is null"))
+    repeats = _by_document(repeats).withColumnRenamed("runs", "cells")
     return texts.join(repeats, ["doc", "twin"], "left").select(
-        "doc_id", "n_bytes", "sha256", "text", "runs", "positions").mapInArrow(
+        "doc_id", "n_bytes", "sha256", "text", "runs", "cells").mapInArrow(
         lambda batches: _cut(batches, length),
         "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 
-def _sorted(rows: DataFrame, *keys: str) -> DataFrame:
-    """Rows in global order of the keys, then of their place in the corpus."""
-    order = [*keys, "doc", "start", "twin"]
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+def _settled(runs: DataFrame, folder: str) -> DataFrame:
+    """Sort runs by rank, then by their place in the corpus, and write what isn't unique."""
+    order = ["core", "hull", "doc", "start", "twin"]
+    (runs.repartitionByRange(*order).sortWithinPartitions(*order)
+     .mapInArrow(_settle, f"{_RUN}, core long").write.parquet(folder))
+    return runs.sparkSession.read.parquet(folder)
 
 
-def _by_document(rows: DataFrame, name: str, rank: str) -> DataFrame:
-    return rows.groupBy("doc", "twin").agg(F.collect_set(F.struct("start", "n", rank)).alias(name))
+def _by_document(runs: DataFrame) -> DataFrame:
+    return runs.groupBy("doc", "twin").agg(F.collect_set(F.struct("start", "n", "anchor", "core")).alias("runs"))
 
 
 def _columns(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
@@ -96,21 +105,50 @@ def _find_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
     for batch in batches:
         for piece in pieces_of(batch):
             data, offsets = packed_bytes(piece.column("text"))
-            first, last, core, hull = anchored_runs(data, offsets, length)
+            first, last, anchor = anchored_runs(data, offsets, length)
             text = np.searchsorted(offsets, first, "right") - 1
-            doc, twin = _columns(piece, "doc", "twin")
-            yield pa.RecordBatch.from_pydict({
-                "doc": doc[text], "twin": twin[text], "start": (first - offsets[text]).astype(np.int32),
-                "n": (last - first + 1).astype(np.int32), "core": core.view(np.int64), "hull": hull.view(np.int64)})
+            yield _ranked(piece, data, offsets, text, first, last, anchor, anchor, anchor + length - WINDOW + 1, length)
+
+
+def _cut_runs(batches: Iterator[pa.RecordBatch], length: int, cell: int) -> Iterator[pa.RecordBatch]:
+    """Cut unsettled runs into cells, which are counted from the anchor."""
+    for batch in batches:
+        for piece in pieces_of(batch):
+            data, offsets = packed_bytes(piece.column("text"))
+            runs = piece.column("runs")
+            text = np.repeat(np.arange(len(piece)), runs.value_lengths().to_numpy(zero_copy_only=False))
+            runs = runs.flatten()
+            open_ = runs.field("core").is_valid().to_numpy(zero_copy_only=False)
+            text = text[open_]
+            first, n, anchor = (runs.field(c).to_numpy(zero_copy_only=False)[open_].astype(np.int64)
+                                for c in ("start", "n", "anchor"))
+            nearest, farthest = (anchor - first - n + 1) // cell, (anchor - first) // cell
+            parts = farthest - nearest + 1
+            run = np.repeat(np.arange(len(n)), parts)
+            number = np.repeat(nearest + parts - np.cumsum(parts), parts) + np.arange(len(run))
+            text, anchor = text[run], anchor[run] + offsets[text[run]]
+            first, n = first[run] + offsets[text], n[run]
+            low, high = anchor - (number + 1) * cell + 1, anchor - number * cell
+            yield _ranked(piece, data, offsets, text, np.maximum(first, low), np.minimum(first + n - 1, high), anchor,
+                          high, low + length, length)
+
+
+def _ranked(piece: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, text: np.ndarray, first: np.ndarray,
+            last: np.ndarray, anchor: np.ndarray, core: np.ndarray, core_end: np.ndarray, length: int) -> pa.RecordBatch:
+    span_hash = span_hasher(data)
+    doc, twin = _columns(piece, "doc", "twin")
+    return pa.RecordBatch.from_pydict({
+        "doc": doc[text], "twin": twin[text], "start": (first - offsets[text]).astype(np.int32),
+        "n": (last - first + 1).astype(np.int32), "anchor": (anchor - offsets[text]).astype(np.int32),
+        "core": span_hash(core, core_end).view(np.int64), "hull": span_hash(first, last + length).view(np.int64)})
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of starts of ``length``-byte strings that share an anchor, as (first, last, core, hull).
+    """Runs of starts of ``length``-byte strings that share an anchor, as (first, last, anchor).
 
     The anchor is the 16-byte string with the smallest hash among those that start
     at one of the first 64 positions of the string, the leftmost if there are several.
-    ``core`` hashes the bytes at the anchor that all strings of a run contain, and
-    ``hull`` all bytes of the run.  Strings never cross from one text to the next.
+    Strings never cross from one text to the next.
     """
     size = len(data)
     whole = np.zeros(size + 1, np.int64)
@@ -119,7 +157,7 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
     whole[offsets[1:][long] - length + 1] -= 1
     starts = np.flatnonzero(np.cumsum(whole))  # of strings that end within their text
     if not len(starts):
-        return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.uint64, np.uint64))
+        return starts, starts, starts
     at = np.arange(size - SEED + 1)
     span_hash = span_hasher(data)
     bits = np.uint64(size.bit_length())
@@ -131,8 +169,7 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
         reach *= 2
     anchor = (rank[starts] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
     new = _changes(starts - np.arange(len(starts)), anchor)
-    first, last, core = starts[new], starts[np.append(new[1:], True)], anchor[new]
-    return first, last, span_hash(core, core + length - WINDOW + 1), span_hash(first, last + length)
+    return starts[new], starts[np.append(new[1:], True)], anchor[new]
 
 
 def _changes(*columns: np.ndarray) -> np.ndarray:
@@ -148,7 +185,7 @@ def _later(new: np.ndarray, *place: np.ndarray) -> np.ndarray:
     return np.any([p != p[first] for p in place], axis=0)
 
 
-def _settle_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeats of whole runs (core null), and runs that still need their text.  Unique ones leave."""
     for batch in batches:
         if not len(batch):
@@ -160,43 +197,18 @@ def _settle_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = np.bincount(group, new) > 1
         shared[[0, -1]] = True  # may go on in another batch
         chosen = later | (new & shared[group])
-        out = batch.filter(pa.array(chosen)).select(["doc", "twin", "start", "n"])
+        out = batch.filter(pa.array(chosen)).select(["doc", "twin", "start", "n", "anchor"])
         yield pa.RecordBatch.from_arrays([*out.columns, pa.array(core[chosen], mask=later[chosen])],
                                          names=[*out.schema.names, "core"])
 
 
-def _settle_positions(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Repeated positions (rank null), and first ones of groups that may go on in another batch."""
-    for batch in batches:
-        if not len(batch):
-            continue
-        doc, twin, start, n, core = _columns(batch, "doc", "twin", "start", "n", "core")
-        data = np.frombuffer(b"".join(batch.column("context").to_pylist()), np.uint8)
-        run = np.repeat(np.arange(len(n)), n)
-        inside = np.arange(len(run)) - np.repeat(np.cumsum(n) - n, n)
-        at = inside + np.repeat(np.cumsum(n + length - 1) - (n + length - 1), n)
-        rank = span_hasher(data)(at, at + length).view(np.int64)
-        doc, twin, start = doc[run], twin[run], (start[run] + inside).astype(np.int32)
-        order = np.lexsort((twin, start, doc, rank))
-        later = np.empty(len(run), bool)
-        later[order] = _later(_changes(rank[order]), doc[order], start[order], twin[order])
-        new = _changes(run, later)
-        opens, ends = np.flatnonzero(new & later), np.flatnonzero(np.append(new[1:], True) & later)
-        edge = np.flatnonzero(~later & np.isin(core, core[[0, -1]])[run])
-        rows = np.concatenate((opens, edge))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(doc[rows]), pa.array(twin[rows]), pa.array(start[rows]),
-             pa.array(np.concatenate((ends - opens + 1, np.ones(len(edge)))).astype(np.int32)),
-             pa.array(rank[rows], mask=np.arange(len(rows)) < len(opens))], names=["doc", "twin", "start", "n", "rank"])
-
-
 def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Leave out the bytes that repeated strings cover."""
     for batch in batches:
         for piece in pieces_of(batch):
-            columns = (piece.column(c).to_pylist() for c in ("text", "sha256", "runs", "positions"))
-            rows = [_remaining(text, sha256, [*(r for r in runs or [] if r["core"] is None), *(positions or [])], length)
-                    for text, sha256, runs, positions in zip(*columns, strict=True)]
+            columns = (piece.column(c).to_pylist() for c in ("text", "sha256", "runs", "cells"))
+            rows = [_remaining(text, sha256, [*(r for r in runs or [] if r["core"] is None), *(cells or [])], length)
+                    for text, sha256, runs, cells in zip(*columns, strict=True)]
             types = [pa.int64(), pa.int64(), pa.string(), pa.binary()]
             yield pa.RecordBatch.from_arrays(
                 [piece.column("doc_id"), piece.column("n_bytes"), *map(pa.array, zip(*rows, strict=True), types)],
