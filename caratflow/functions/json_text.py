@@ -30,6 +30,15 @@ def with_strict_json(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     return hold(out, out_col)
 
 
+def quoted_numbers(text: Column) -> Column:
+    """JSON text with every number turned into a string, which parsers leave as written.
+
+    The pattern steps over whole strings, so digits inside them stay as they are.
+    """
+    other = r'[^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+'
+    return F.regexp_replace(text, rf"\G({other})(-?[0-9][0-9.eE+-]*+)", '$1"$2"')
+
+
 def hold(df: DataFrame, name: str) -> DataFrame:
     """Re-emit a computed column through a one-element ``explode``.
 

@@ -6,18 +6,31 @@ from pyspark.sql import functions as F
 
 # A decimal number written plainly: optional sign, digits with an optional
 # fraction (or a bare fraction), optional exponent; nothing else.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,3})?\z"
 
 
 def normalize_order_id(col: Column | str) -> Column:
     """Order id text rounded half away from zero to plain integer digits.
 
     ``910.0`` and ``910`` both give ``910``; text that is not a decimal
-    number (or too large to be an id) gives NULL.
+    number, or has an exponent of more than three digits, gives NULL.  The
+    digits stay text, so ids of any length are exact, and the first fraction
+    digit alone decides the rounding.
     """
     c = F.col(col) if isinstance(col, str) else col
-    num = F.when(c.rlike(DECIMAL_TEXT), c.try_cast("decimal(38,6)"))
-    return F.round(num, 0).cast("decimal(38,0)").cast("string")
+    whole, fraction, exponent = (F.regexp_extract(c, r"^[+-]?([0-9]*)\.?([0-9]*)(?:[eE]\+?(-?[0-9]+))?\z", i)
+                                 for i in (1, 2, 3))
+    digits = F.concat(F.repeat(F.lit("0"), F.lit(1000)), whole, fraction)
+    point = 1000 + F.length(whole) + F.coalesce(exponent.try_cast("int"), F.lit(0))
+    kept = F.concat(F.lit("0"), F.rpad(F.substring(digits, F.lit(1), point), point, F.lit("0")))
+    # adding one turns the nines at the end to zeros and raises the digit before them
+    raised = F.concat(F.regexp_extract(kept, r"^(.*)[0-8]9*\z", 1),
+                      F.translate(F.regexp_extract(kept, r"([0-8])9*\z", 1), "012345678", "123456789"),
+                      F.translate(F.regexp_extract(kept, r"(9*)\z", 1), "9", "0"))
+    rounded = F.when(F.substring(digits, point + 1, F.lit(1)) >= "5", raised).otherwise(kept)
+    plain = F.regexp_replace(rounded, r"^0+(?=[0-9])", "")
+    sign = F.when(c.startswith("-") & (plain != "0"), "-").otherwise("")
+    return F.when(c.rlike(DECIMAL_TEXT), F.concat(sign, plain))
 
 
 # Price text: the noise characters and the Arabic decimal separator.

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caratflow.functions.json_text import quoted_numbers
 from caratflow.functions.payloads import with_payload
 from caratflow.functions.urls import host_tails, url_host
-from caratflow.operators.lookups import bounded_broadcast
 from caratflow.functions.json_values import variant_text
 from caratflow.sources.crawl_files import ALLOY_TYPE, STONE_TYPE, listing_fields
 
@@ -80,7 +80,7 @@ def with_url_parts(df: DataFrame, suffixes: DataFrame, url_col: str = "url") ->
     partitioned that way).
     """
     cols = df.columns
-    sfx = bounded_broadcast(suffixes.select(F.col("suffix").alias("_sfx")).distinct())
+    sfx = suffixes.select(F.col("suffix").alias("_sfx")).distinct()
     t = df.withColumn("_host", url_host(F.col(url_col)))
     tails = t.select(*cols, "_host", F.explode(host_tails(F.col("_host"))).alias("_t"))
     hits = tails.join(sfx, F.col("_t.tail") == F.col("_sfx"), "left")
@@ -136,9 +136,9 @@ def templated_catalog_urls(entries: DataFrame, template: str = CATALOG_URL_TEMPL
 
 # ------------------------------------------------------------------ page payloads
 
-def payload_columns(v: Column, renames: dict[str, str] | None = None) -> list[Column]:
-    """Typed listing columns from a payload variant, members renamed."""
-    cols = listing_fields(v, PAYLOAD_RENAMES if renames is None else renames)
+def payload_columns(v: Column, text: Column, renames: dict[str, str] | None = None) -> list[Column]:
+    """Typed listing columns from a payload variant and its text, members renamed."""
+    cols = listing_fields(v, quoted_numbers(text), PAYLOAD_RENAMES if renames is None else renames)
     cols["product_id"] = variant_text(F.try_variant_get(v, "$.product_id", "variant"))
     return [cols[c].alias(c) for c in PAYLOAD_COLUMNS]
 
@@ -154,7 +154,7 @@ def fetch_attempts(log: DataFrame) -> DataFrame:
                .when(F.col("payload_valid"), F.lit(OK))
                .when(F.col("payload_text").isNotNull(), F.lit("href"))
                .when(last, F.lit("fail many attempt")))
-    return t.withColumn("outcome", outcome).drop("payload_text")
+    return t.withColumn("outcome", outcome)
 
 
 def deciding_attempts(log: DataFrame) -> DataFrame:
@@ -169,7 +169,7 @@ def deciding_attempts(log: DataFrame) -> DataFrame:
         .otherwise(F.col("attempt") == F.col("_first"))
     d = a.filter(keep)
     return d.select("url", F.when(F.col("_first").isNotNull(), F.col("attempt")).alias("attempts"),
-                    "outcome", F.when(F.col("outcome") == OK, F.col("payload")).alias("payload"))
+                    "outcome", *(F.when(F.col("outcome") == OK, F.col(c)).alias(c) for c in ("payload", "payload_text")))
 
 
 def classify_fetches(log: DataFrame) -> DataFrame:
@@ -179,7 +179,7 @@ def classify_fetches(log: DataFrame) -> DataFrame:
 def extract_product_payloads(log: DataFrame) -> DataFrame:
     """Typed product records of every fetch whose page holds a valid payload."""
     t = with_payload(log.select("url", "attempt", "html")).filter("payload_valid")
-    return t.select("url", "attempt", *payload_columns(F.col("payload")))
+    return t.select("url", "attempt", *payload_columns(F.col("payload"), F.col("payload_text")))
 
 
 def option_group_columns(v: Column) -> list[Column]:
@@ -248,15 +248,12 @@ def route_fetch_errors(entries_out: DataFrame) -> DataFrame:
     return by_kind.unionByName(not_found).distinct()
 
 
-CRAWLED_LISTING_COLUMNS = ["product_id", "suffix", "url"] + PAYLOAD_COLUMNS[1:] + ["stone", "color", "alloy"]
-
-
 def crawl_product_listings(entries_out: DataFrame, stop_on_404: bool = True) -> DataFrame:
     """One listing per (product, suffix) with a chosen URL, read from that
     URL's deciding attempt.  product_id and suffix come from the worklist."""
     c = first_successful(entries_out, stop_on_404)
     v = F.col("payload")
-    cols = payload_columns(v)[1:]
+    cols = payload_columns(v, F.col("payload_text"))[1:]
     return c.select("product_id", "suffix", "url", *cols, *option_group_columns(v))
 
 

@@ -14,7 +14,6 @@ from caratflow.functions.calendar import date_id, sunday_week, utc_date
 from caratflow.functions.keys import NOT_DEFINED, UNKNOWN_KEY, md5_key, not_defined
 from caratflow.operators.dedupe import keep_one_per_key
 from caratflow.operators.geo import location_key_text
-from caratflow.operators.lookups import bounded_broadcast
 
 
 def _unknown(spark, schema: str, values: tuple) -> DataFrame:
@@ -125,7 +124,7 @@ def metal_code(label):
 
 
 def _named_codes(codes: DataFrame, names: DataFrame, kind: str, prefix: str) -> DataFrame:
-    lookup = bounded_broadcast(
+    lookup = (
         names.filter(F.col("kind") == kind).select(F.col("code").alias("_code"), F.col("name").alias("_name"))
         .distinct())
     d = codes.join(lookup, F.col("code") == F.col("_code"), "left")

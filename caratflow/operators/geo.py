@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caratflow.functions.addresses import address_error, address_family, address_hex
-from caratflow.operators.lookups import bounded_broadcast
 
 MAX_BUCKETS_PER_RANGE = 256
 # Prefix levels in hex digits: IPv4 addresses have 8 digits, IPv6 32; levels
@@ -84,7 +83,7 @@ def geolocate_ips(ips: DataFrame, ranges: DataFrame) -> DataFrame:
         .otherwise(F.array(*[F.lit(x) for x in LEVELS[6]]))
     probes = (a.withColumn("level", F.explode(probe_levels))
               .withColumn("prefix", F.conv(F.expr("substring(hex, 1, level)"), 16, 10).cast("bigint")))
-    buckets = bounded_broadcast(range_buckets(ranges))
+    buckets = range_buckets(ranges)
     cond = ((probes["family"] == buckets["family"]) & (probes["level"] == buckets["level"])
             & (probes["prefix"] == buckets["prefix"])
             & (probes["hex"] >= buckets["lo"]) & (probes["hex"] <= buckets["hi"]))

@@ -7,8 +7,8 @@ A sale is (normalised order id, product id, visitor address).  The chain is
 
 Everything after ``earliest_checkouts`` is keyed by the sale, so the join that
 removes replays and the aggregation that stages a sale share one hash
-partitioning on the sale key; option lookups are broadcast when their
-checked size allows it and otherwise joined by their own keys.
+partitioning on the sale key; small lookups are broadcast by the planner, which
+knows their size, and others are joined by their own keys.
 """
 from __future__ import annotations
 
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from caratflow.functions.calendar import date_id, utc_date
 from caratflow.functions.keys import UNKNOWN_KEY, md5_key
 from caratflow.functions.numbers import normalize_order_id, parse_price, price_format
-from caratflow.operators.lookups import bounded_broadcast
 
 SALE_KEY = ["order_id", "product_id", "ip_address"]
 
@@ -89,7 +88,7 @@ def normalize_prices(events: DataFrame) -> DataFrame:
 
 
 def _rates(rates: DataFrame) -> DataFrame:
-    return bounded_broadcast(rates.select(
+    return (rates.select(
         F.col("symbol").alias("_symbol"),
         F.col("exchange_rate").cast("decimal(9,6)").alias("_rate")))
 

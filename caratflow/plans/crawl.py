@@ -8,7 +8,7 @@ runs the whole job and writes its outputs:
   <out>/documents/               one document per product keyed by locale
 
 On a rerun into the same folder, (product, locale) groups that already have a
-stored listing are skipped, and new listings are appended.
+stored listing are skipped, and new listings and errors are appended.
 """
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from caratflow.operators import catalog
 from caratflow.session import apply_job_conf
-from caratflow.sources import crawl_files
+from caratflow.sources import crawl_files, files
 from caratflow.sources.tables import ShopTables
 
 
@@ -74,17 +74,18 @@ def run_product_crawl(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     """
     c = Crawl(spark, data_dir)
     listings_dir = f"{out_dir}/listings"
-    try:
-        done = spark.read.parquet(listings_dir).select("product_id", "suffix").distinct()
-    except Exception:
-        done = None
+    stored = files.read_by_suffix(spark, listings_dir)
     entries_out = c.entries_out
-    if done is not None:
-        entries_out = entries_out.join(done, ["product_id", "suffix"], "left_anti")
-    new = catalog.crawl_product_listings(entries_out)
-    new.write.mode("append").partitionBy("suffix").parquet(listings_dir)
-    catalog.route_fetch_errors(entries_out).write.mode("append").partitionBy("bucket") \
-        .parquet(f"{out_dir}/errors")
-    stored = spark.read.parquet(listings_dir)
+    if stored is not None:
+        entries_out = entries_out.join(stored.select("product_id", "suffix").distinct(), ["product_id", "suffix"],
+                                       "left_anti")
+    # errors first: groups count as done once their listing is stored
+    errors = catalog.route_fetch_errors(entries_out)
+    known = files.read_stored(spark, f"{out_dir}/errors")
+    if known is not None:
+        errors = errors.subtract(known.select(errors.columns))
+    errors.write.mode("append").partitionBy("bucket").parquet(f"{out_dir}/errors")
+    files.write_by_suffix(catalog.crawl_product_listings(entries_out), listings_dir, "append")
+    stored = files.read_by_suffix(spark, listings_dir)
     catalog.nest_locales(stored).write.mode("overwrite").parquet(f"{out_dir}/documents")
     return stored

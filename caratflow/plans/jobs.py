@@ -94,10 +94,7 @@ def enrich_ip_locations(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
     t = ShopTables(spark, data_dir)
     ips = geo.distinct_ips(t.shop_events)
     loc_dir = f"{out_dir}/locations"
-    try:
-        stored = spark.read.parquet(loc_dir).select("ip")
-    except Exception:
-        stored = None
+    stored = files.read_stored(spark, loc_dir)
     resume_ip_enrichment(ips, stored, t.ip_ranges).write.mode("append").parquet(loc_dir)
     geo.invalid_ips(ips).write.mode("overwrite").parquet(f"{out_dir}/errors")
     return spark.read.parquet(loc_dir)
@@ -135,9 +132,8 @@ def load_product_files(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     apply_job_conf(spark)
     crawl = ShopTables(spark, data_dir).crawl_files
     crawl_files.skipped_files(crawl).write.mode("overwrite").parquet(f"{out_dir}/skipped_files")
-    crawl_files.load_product_files(crawl).write.mode("overwrite").partitionBy("suffix") \
-        .parquet(f"{out_dir}/listings")
-    return spark.read.parquet(f"{out_dir}/listings")
+    files.write_by_suffix(crawl_files.load_product_files(crawl), f"{out_dir}/listings", "overwrite")
+    return files.read_by_suffix(spark, f"{out_dir}/listings")
 
 
 def crawl_coverage(spark: SparkSession, data_dir: str, out_dir: str) -> dict:

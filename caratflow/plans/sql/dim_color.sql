@@ -2,7 +2,7 @@
 WITH labels AS (
   SELECT o.value_label AS label FROM (SELECT unnest(option) AS o FROM shop_events) WHERE o.option_label = 'alloy'
 ), codes AS (
-  SELECT DISTINCT CASE WHEN strpos(label, '-') > 0 THEN substr(label, 1, strpos(label, '-') - 1) ELSE label END AS code
+  SELECT DISTINCT split_part(label, '-', 1) AS code
   FROM labels
 ), names AS (SELECT DISTINCT code, name FROM option_code_names WHERE kind = 'color')
 SELECT ('0x' || substr(md5(c.code), 1, 15))::BIGINT AS color_id, c.code AS color_code,

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from caratflow.operators import dimensions as dims
 from caratflow.operators import geo, marts, sales
-from caratflow.operators.lookups import materialize_small
 from caratflow.session import apply_job_conf
 from caratflow.sources import crawl_files
 from caratflow.sources.tables import ShopTables
@@ -67,8 +66,7 @@ class Star:
 
     @cached_property
     def picked(self) -> DataFrame:
-        # one row per product, used by several branches: computed once
-        return materialize_small(dims.pick_product_listing(self.listings))
+        return dims.pick_product_listing(self.listings)
 
     # geolocation ------------------------------------------------------
     @cached_property
@@ -106,16 +104,15 @@ class Star:
 
     @cached_property
     def option_values(self) -> DataFrame:
-        # one scan of the events' page options for three dimensions
-        return materialize_small(dims.option_values(self.events))
+        return dims.option_values(self.events)
 
     @cached_property
     def dim_color(self) -> DataFrame:
-        return materialize_small(dims.dim_color(self.option_values, self.code_names))
+        return dims.dim_color(self.option_values, self.code_names)
 
     @cached_property
     def dim_metal(self) -> DataFrame:
-        return materialize_small(dims.dim_metal(self.option_values, self.code_names))
+        return dims.dim_metal(self.option_values, self.code_names)
 
     @cached_property
     def catalog_stones(self) -> DataFrame:
@@ -127,7 +124,7 @@ class Star:
 
     @cached_property
     def dim_stone(self) -> DataFrame:
-        return materialize_small(dims.dim_stone(self.catalog_stones, self.observed_stones))
+        return dims.dim_stone(self.catalog_stones, self.observed_stones)
 
     @cached_property
     def dim_product(self) -> DataFrame:

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caratflow.functions.json_text import as_elements, as_members, is_array, is_object, with_strict_json
+from caratflow.functions.json_text import (as_elements, as_members, is_array, is_object, quoted_numbers,
+                                            with_strict_json)
 from caratflow.functions.json_values import variant_double, variant_integer, variant_text
 from caratflow.operators.dedupe import keep_one_per_key
 
@@ -48,17 +49,22 @@ def skipped_files(files: DataFrame) -> DataFrame:
 def crawl_documents(files: DataFrame) -> DataFrame:
     """One row per document with a non-empty product id, in any parsable
     file: file_name, written_at, doc_pos (0-based in the file), product_id,
-    the document as a variant and as JSON text in its original member order."""
+    the document as a variant and as JSON text in its original member order,
+    once more with its numbers quoted."""
     p = parsed_files(files).filter(F.col("doc_root").isNotNull())
     docs = F.when(is_array(F.col("doc_root")), as_elements(F.col("doc_root"))) \
         .otherwise(F.array(F.col("doc_root")))
     # member order is only kept by the text form; variants sort their keys
-    texts = F.from_json(F.col("content"), "array<string>")
+    def texts(content: Column) -> Column:
+        return F.when(is_array(F.col("doc_root")), F.from_json(content, "array<string>")).otherwise(F.array(content))
+
     d = p.select("file_name", "written_at", F.posexplode(F.arrays_zip(docs.alias("doc"),
-                                                                     texts.alias("doc_text")))
+                                                                     texts(F.col("content")).alias("doc_text"),
+                                                                     texts(quoted_numbers(F.col("content")))
+                                                                     .alias("quoted_text")))
                  .alias("doc_pos", "d"))
     d = d.select("file_name", "written_at", "doc_pos", F.col("d.doc").alias("doc"),
-                 F.col("d.doc_text").alias("doc_text"))
+                 F.col("d.doc_text").alias("doc_text"), F.col("d.quoted_text").alias("quoted_text"))
     d = d.filter(is_object(F.col("doc")))
     d = d.withColumn("product_id", variant_text(_member(F.col("doc"), "product_id")))
     return d.filter(F.col("product_id").isNotNull() & (F.col("product_id") != ""))
@@ -67,9 +73,10 @@ def crawl_documents(files: DataFrame) -> DataFrame:
 def locale_members(docs: DataFrame) -> DataFrame:
     """One row per object-valued member of each document: suffix and the
     listing variant, with the document's identifiers and its text."""
-    m = docs.select("file_name", "written_at", "doc_pos", "product_id", "doc_text",
+    m = docs.select("file_name", "written_at", "doc_pos", "product_id", "doc_text", "quoted_text",
                     F.explode(as_members(F.col("doc"))).alias("suffix", "listing"))
-    return m.filter(is_object(F.col("listing")))
+    return m.filter(is_object(F.col("listing"))).withColumn(
+        "quoted_text", F.from_json("quoted_text", "map<string,string>")[F.col("suffix")])
 
 
 def member_json_text(doc_text: Column, suffix: Column, member: str) -> Column:
@@ -79,12 +86,16 @@ def member_json_text(doc_text: Column, suffix: Column, member: str) -> Column:
     return F.call_function("get_json_object", doc_text, path)
 
 
-def listing_fields(listing: Column, renames: dict[str, str] | None = None) -> dict[str, Column]:
+NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
+
+def listing_fields(listing: Column, quoted_text: Column, renames: dict[str, str] | None = None) -> dict[str, Column]:
     """Typed listing columns read from a listing variant, by column name.
 
     ``renames`` maps a member name in the source to a column name (page
     payloads call the product name ``name``, for instance).  Text columns
-    keep text (booleans as true/false, numbers as JSON writes them);
+    keep text (booleans as true/false, numbers as written in
+    ``quoted_text``, the listing's JSON with its numbers quoted);
     attribute_set_id and category take integers or integral text;
     fixed_silver_weight takes any number; stone, color and alloy keep only
     their typed fields; media members keep their JSON text.
@@ -94,7 +105,10 @@ def listing_fields(listing: Column, renames: dict[str, str] | None = None) -> di
     def member(col: str) -> Column:
         return _member(listing, source.get(col, col))
 
-    out = {f: variant_text(member(f)) for f in TEXT_FIELDS}
+    names = {f: source.get(f, f) for f in TEXT_FIELDS}
+    written = F.from_json(quoted_text, ", ".join(f"`{name}` string" for name in names.values()))
+    out = {f: F.when(written[name].rlike(NUMBER), written[name]).otherwise(variant_text(member(f)))
+           for f, name in names.items()}
     out["attribute_set_id"] = variant_integer(member("attribute_set_id"))
     out["category"] = variant_integer(member("category"))
     out["fixed_silver_weight"] = variant_double(member("fixed_silver_weight"))
@@ -110,7 +124,7 @@ def all_listings(files: DataFrame) -> DataFrame:
     """Every locale listing of every document, before deduplication, with
     file_name, written_at and doc_pos for ordering."""
     m = locale_members(crawl_documents(files))
-    cols = listing_fields(F.col("listing"))
+    cols = listing_fields(F.col("listing"), F.col("quoted_text"))
     for media in ("media_image", "media_video"):
         cols[media] = member_json_text(F.col("doc_text"), F.col("suffix"), media)
     return m.select("file_name", "written_at", "doc_pos", "product_id", "suffix",

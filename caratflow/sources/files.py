@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -103,3 +104,31 @@ def append_table(df: DataFrame, name: str, path: str) -> None:
 def with_month(df: DataFrame, date_id_col: str = "date_id") -> DataFrame:
     """Add ``year_month`` (yyyyMM) from a yyyyMMdd date id, for partitioning."""
     return df.withColumn("year_month", F.substring(date_id_col, 1, 6))
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet rows that earlier runs stored, or None when there was none.
+    Any other failure to read is raised, so a run never redoes stored work."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+# Folder name for listings without a suffix; an empty partition value would be read as NULL.
+NO_SUFFIX = "-"
+
+
+def write_by_suffix(listings: DataFrame, path: str, mode: str) -> None:
+    """Write listings into one folder per locale suffix."""
+    (listings.withColumn("suffix", F.when(F.col("suffix") == "", NO_SUFFIX).otherwise(F.col("suffix")))
+     .write.mode(mode).partitionBy("suffix").parquet(path))
+
+
+def read_by_suffix(spark: SparkSession, path: str) -> DataFrame | None:
+    """Listings as :func:`write_by_suffix` stored them, or None when there are none."""
+    stored = read_stored(spark, path)
+    return stored and stored.withColumn("suffix", F.when(F.col("suffix") == NO_SUFFIX, "").otherwise(
+        F.col("suffix").cast("string")))
