@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,8 +75,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     edge = rounds[-1].filter("core is not null")
     place = F.struct("doc", "start", "twin")
     first = edge.groupBy("core").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first <> last")
-    later = edge.join(first, "core").filter(place != F.col("first")).select(edge.columns)
-    repeats = later
+    later = edge.join(first, "core").filter(place != F.col("first"))
+    repeats = later.withColumn("core", F.lit(None).cast("long")).select(edge.columns)
     for found in rounds:
         repeats = repeats.unionByName(found.filter("core is null"))
     repeats = _by_document(repeats).withColumnRenamed("runs", "cells")
@@ -206,24 +207,28 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
     """Leave out the bytes that repeated strings cover."""
     for batch in batches:
         for piece in pieces_of(batch):
-            columns = (piece.column(c).to_pylist() for c in ("text", "sha256", "runs", "cells"))
-            rows = [_remaining(text, sha256, [*(r for r in runs or [] if r["core"] is None), *(cells or [])], length)
-                    for text, sha256, runs, cells in zip(*columns, strict=True)]
-            types = [pa.int64(), pa.int64(), pa.string(), pa.binary()]
+            data, offsets = packed_bytes(piece.column("text"))
+            edges = np.zeros(len(data) + 1, np.int64)
+            for name in ("runs", "cells"):
+                lists = piece.column(name)
+                text = np.repeat(np.arange(len(piece)), pc.fill_null(lists.value_lengths(), 0).to_numpy(zero_copy_only=False))
+                runs = lists.flatten()
+                settled = runs.field("core").is_null().to_numpy(zero_copy_only=False)
+                start, n = (runs.field(c).to_numpy(zero_copy_only=False)[settled] for c in ("start", "n"))
+                start = start + offsets[text[settled]]
+                np.add.at(edges, start, 1)
+                np.add.at(edges, start + n - 1 + length, -1)
+            gone = np.cumsum(edges[:-1]) > 0
+            opens = gone.copy()
+            opens[1:] &= ~gone[:-1]
+            firsts = offsets[:-1][np.diff(offsets) > 0]
+            opens[firsts] = gone[firsts]
+            n_removed, n_spans = (np.diff(np.append(0, np.cumsum(x))[offsets]) for x in (gone, opens))
+            kept = [data[a:b][~gone[a:b]].tobytes() if n else None
+                    for a, b, n in zip(offsets[:-1], offsets[1:], n_removed, strict=True)]
+            sha256 = [whole if k is None else hashlib.sha256(k).hexdigest()
+                      for k, whole in zip(kept, piece.column("sha256").to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id"), piece.column("n_bytes"), *map(pa.array, zip(*rows, strict=True), types)],
+                [piece.column("doc_id"), piece.column("n_bytes"), pa.array(n_removed), pa.array(n_spans),
+                 pa.array(sha256, pa.string()), pa.array(kept, pa.binary())],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
-
-
-def _remaining(text: str | None, sha256: str, repeats: list[dict], length: int) -> tuple[int, int, str, bytes | None]:
-    if not repeats:
-        return 0, 0, sha256, None
-    data = np.frombuffer(text.encode(), np.uint8)
-    edges = np.zeros(len(data) + 1, np.int64)
-    for r in repeats:
-        edges[r["start"]] += 1
-        edges[r["start"] + r["n"] - 1 + length] -= 1
-    gone = np.cumsum(edges[:-1]) > 0
-    kept = data[~gone].tobytes()
-    return (int(gone.sum()), int(np.count_nonzero(np.diff(gone, prepend=False) & gone)),
-            hashlib.sha256(kept).hexdigest(), kept)
