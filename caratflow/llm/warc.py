@@ -1,8 +1,8 @@
 """Writing and reading web archives (WARC files) with segmented records.
 
-Archives are text files to Spark: a record ends with a blank line and the next
-starts with its version, which together separate records when reading.  Files
-are read as streams, by any number of tasks, wherever Spark can read.
+Archives are text files to Spark: every record starts with its version, which
+separates records when reading.  Files are read as streams, by any number of
+tasks, wherever Spark can read.
 
 A long record is cut into segments: the first keeps its type, and the others are
 ``continuation`` records that name it as their origin.  The reader groups them
@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _RECORD_END = "\r\n\r\n"
-_NEXT_RECORD = "\r\n\r\nWARC/1."
+# Readers can miss a separator that starts like the text before it, so this one begins with a letter.
+_NEXT_RECORD = "WARC/1."
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 
 
@@ -28,7 +29,8 @@ def write_archives(pages: DataFrame, folder: str, segment_bytes: int = 1 << 20,
     """Write one response for each row of ``pages`` (key, uri, payload) into gzipped archives.
 
     ``payload`` is binary, null counts as empty.  ``key`` comes back when reading.
-    No record holds more than ``segment_bytes`` of its message.
+    No record holds more than ``segment_bytes`` of its message.  A ``WARC/1.`` in a key
+    or uri is written with ``%2F``.
     """
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,7 +66,7 @@ def _segments(key: str | None, uri: str | None, block: bytes, size: int) -> Iter
             head["WARC-Segment-Origin-ID"] = origin
         if number == count > 1:
             head["WARC-Segment-Total-Length"] = len(block)
-        lines = [f"{name}: {re.sub(r'[\r\n]+', ' ', str(value))}" for name, value in head.items() if value is not None]
+        lines = [f"{name}: {re.sub(r'[\r\n]+', ' ', str(value)).replace(_NEXT_RECORD, 'WARC%2F1.')}" for name, value in head.items() if value is not None]
         yield "\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + part
 
 
@@ -75,8 +77,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     bytes or segments are missing or the chunks are damaged; ``payload`` then holds
     what could be read.  Repeated segments count once, and continuations whose
     first segment is missing form a record of type ``continuation``.  A foreign
-    record that quotes the start of another one, unchunked, is read up to there
-    and not complete.
+    record that quotes ``WARC/1.`` is read up to there and not complete.
     """
     lines = spark.read.option("lineSep", _NEXT_RECORD).text(folder).select(F.col("value").cast("binary").alias("record"))
     parts = lines.mapInArrow(_parse, "origin string, segment int, total long, key string, uri string, "

@@ -5,6 +5,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from caratflow.llm import chat, decontaminate, language_id, pieces, quality, toxicity, warc
 
@@ -123,6 +124,13 @@ def test_archives_give_back_all_payloads(spark, tmp_path):
     assert {r.key: bytes(r.payload) for r in got} == {str(i): p or b"" for i, p in enumerate(payloads)} | {None: b"no key"}
 
 
+def test_no_record_is_lost_where_the_reader_refills(spark, tmp_path):
+    pages = spark.range(20_000).select(F.col("id").alias("key"), F.lit("http://a").alias("uri"),
+                                       F.expr("repeat('x', cast(id % 97 as int))").cast("binary").alias("payload")).coalesce(1)
+    warc.write_archives(pages, f"{tmp_path}/a")
+    assert warc.read_archives(spark, f"{tmp_path}/a").filter("complete").select("key").distinct().count() == 20_000
+
+
 def test_missing_segment_is_told(spark, tmp_path):
     head = "WARC/1.1\r\nWARC-Type: {}\r\nWARC-Record-ID: <{}>\r\nContent-Length: 3\r\nWARC-Segment-Number: {}\r\n"
     first = head.format("response", "a", 1) + "\r\nabc"
