@@ -30,7 +30,7 @@ class Link:
 
 
 def _fit(features: TextFeatures, earlier: np.ndarray, label: np.ndarray, rows: np.ndarray,
-         least_texts: int = 5, decay: float = 2e-3) -> Link:
+         least_texts: int = 5, decay: float = 5e-4) -> Link:
     """Logistic regression on the chosen rows; only words of several texts get a weight."""
     inside = rows[features.text]
     own = TextFeatures(features.text[inside], features.feature[inside], features.value[inside], features.n_texts)
