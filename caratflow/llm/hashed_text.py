@@ -3,6 +3,7 @@
 Features are the words (runs of digits, letters and characters beyond ASCII,
 A-Z as lower case), the kinds of the last three bytes before each blank (lower
 or upper case, digit, or the sign itself), and words that repeat the one before.
+Beginnings of words can be added, which inflected and compound words share.
 """
 from __future__ import annotations
 
@@ -51,28 +52,37 @@ class TextFeatures:
         total = np.bincount(self.text, self.value, self.n_texts)
         return TextFeatures(self.text, self.feature, self.value / total[self.text], self.n_texts)
 
-    def presence(self) -> TextFeatures:
-        """Value 1 for every feature that a text has."""
-        return TextFeatures(self.text, self.feature, np.ones(len(self.text)), self.n_texts)
+    def density(self, full_share: float) -> TextFeatures:
+        """Shares of each text's total, where ``full_share`` and more count as 1."""
+        shares = self.shares()
+        return TextFeatures(self.text, self.feature, np.minimum(1, shares.value / full_share), self.n_texts)
 
 
-def text_features(texts: pa.Array) -> TextFeatures:
-    """The features of whole texts; a null or blank text has none."""
+def text_features(texts: pa.Array, beginnings: tuple[int, ...] = ()) -> TextFeatures:
+    """The features of whole texts; a null or blank text has none.
+
+    For each length in ``beginnings``, the first so many bytes of longer words are features too.
+    """
     data, offsets = packed_bytes(texts)
     starts, ends, firsts = word_spans(data, offsets, _IN_WORD)
-    words = span_hasher(_LOWER[data])(starts, ends)
+    hashed = span_hasher(_LOWER[data])
+    words = hashed(starts, ends)
     word_text = np.repeat(np.arange(len(texts)), np.diff(firsts))
+    longer = [ends - starts > length for length in beginnings]
+    begins = [hashed(starts[long], starts[long] + length) ^ np.uint64(2)
+              for length, long in zip(beginnings, longer, strict=True)]
     again = np.flatnonzero((words[1:] == words[:-1]) & (word_text[1:] == word_text[:-1]))
     starts, ends, firsts = word_spans(data, offsets, _IN_TOKEN)
     tails = span_hasher(_KIND[data])(np.maximum(starts, ends - 3), ends) ^ np.uint64(1)
-    text = np.concatenate([word_text, np.repeat(np.arange(len(texts)), np.diff(firsts)), word_text[again]])
-    feature = np.concatenate([words, tails, np.zeros(len(again), np.uint64)]) % np.uint64(FEATURES)
+    text = np.concatenate([word_text, np.repeat(np.arange(len(texts)), np.diff(firsts)), word_text[again],
+                           *(word_text[long] for long in longer)])
+    feature = np.concatenate([words, tails, np.zeros(len(again), np.uint64), *begins]) % np.uint64(FEATURES)
     pairs, counts = np.unique(text * FEATURES + feature.astype(np.int64), return_counts=True)
     return TextFeatures(pairs // FEATURES, pairs % FEATURES, counts.astype(float), len(texts))
 
 
-def labelled_features(docs: DataFrame, labels: DataFrame, columns: list[str], most_rows: int
-                      ) -> tuple[TextFeatures, np.ndarray]:
+def labelled_features(docs: DataFrame, labels: DataFrame, columns: list[str], most_rows: int,
+                      beginnings: tuple[int, ...] = ()) -> tuple[TextFeatures, np.ndarray]:
     """Features and labels of at most ``most_rows`` labelled documents, for training on the driver.
 
     Rows are chosen by the hash of their doc_id, so every run picks the same.
@@ -83,7 +93,7 @@ def labelled_features(docs: DataFrame, labels: DataFrame, columns: list[str], mo
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # at most most_rows numbers
 
     def look(texts: pa.Array) -> list:
-        found = text_features(texts)
+        found = text_features(texts, beginnings)
         cuts = np.searchsorted(found.text, np.arange(1, len(texts)))
         return [np.split(found.feature, cuts), np.split(found.value, cuts)]
 

@@ -4,6 +4,8 @@ The categories have an order.  Each classifier sees the words of a text and the
 probabilities of all categories before its own.  For training, those
 probabilities come from models that did not see the text (one per fold), so
 later classifiers learn how far earlier ones can be trusted.
+
+Words count by their density, so that one chance hit in a long text weighs little.
 """
 from __future__ import annotations
 
@@ -16,6 +18,9 @@ from pyspark.sql import DataFrame
 from caratflow.llm.hashed_text import FEATURES, TextFeatures, descend, labelled_features, sigmoid, text_features
 from caratflow.llm.text_maps import map_texts
 
+BEGINNINGS = (4, 6)  # bytes of a word that count as a feature beside the whole word
+FULL_SHARE = 1 / 150  # of a text's features, from which on a feature counts fully
+
 
 @dataclass
 class Link:
@@ -50,7 +55,7 @@ def _fit(features: TextFeatures, earlier: np.ndarray, label: np.ndarray, rows: n
 
 def fit_chain(features: TextFeatures, labels: np.ndarray, folds: int = 4) -> list[Link]:
     """One classifier per column of ``labels`` (0 or 1), in that order."""
-    features = features.presence()
+    features = features.density(FULL_SHARE)
     fold = np.arange(len(labels)) % folds
     earlier = np.zeros((len(labels), 0))
     chain = []
@@ -66,7 +71,7 @@ def fit_chain(features: TextFeatures, labels: np.ndarray, folds: int = 4) -> lis
 
 def learn_chain(docs: DataFrame, labels: DataFrame, categories: list[str], most_rows: int = 5000) -> list[Link]:
     """Fit a chain to the columns ``categories`` of ``labels`` (beside doc_id), on at most ``most_rows`` rows."""
-    return fit_chain(*labelled_features(docs, labels, categories, most_rows))
+    return fit_chain(*labelled_features(docs, labels, categories, most_rows, BEGINNINGS))
 
 
 def rate_toxicity(docs: DataFrame, chain: list[Link], keep: tuple[str, ...] = ("*",)) -> DataFrame:
@@ -77,7 +82,7 @@ def rate_toxicity(docs: DataFrame, chain: list[Link], keep: tuple[str, ...] = ("
     spread = docs.sparkSession.sparkContext.broadcast(chain)  # FEATURES numbers per category
 
     def look(texts: pa.Array) -> list:
-        features = text_features(texts).presence()
+        features = text_features(texts, BEGINNINGS).density(FULL_SHARE)
         told = np.zeros((len(texts), 0))
         for link in spread.value:
             told = np.column_stack((told, link.probability(features, told)))
