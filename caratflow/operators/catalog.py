@@ -74,25 +74,23 @@ def with_url_parts(df: DataFrame, suffixes: DataFrame, url_col: str = "url") ->
     """Add subdomain, domain and suffix (the longest matching public suffix)
     of each row's URL host.
 
-    Every label tail of the host is looked up in the broadcast suffix list;
-    the longest hit per row wins.  Rows are grouped by all their columns, so
-    inputs should be distinct (they normally are, and are already
-    partitioned that way).
+    The host's last label finds the suffixes that end in it, listed in one row,
+    so every URL stays in its place and is matched once.
     """
     cols = df.columns
-    sfx = suffixes.select(F.col("suffix").alias("_sfx")).distinct()
-    t = df.withColumn("_host", url_host(F.col(url_col)))
-    tails = t.select(*cols, "_host", F.explode(host_tails(F.col("_host"))).alias("_t"))
-    hits = tails.join(sfx, F.col("_t.tail") == F.col("_sfx"), "left")
-    best = hits.groupBy(*cols, "_host").agg(
-        F.max(F.when(F.col("_sfx").isNotNull(), F.col("_t.n_labels"))).alias("_k"))
+    known = (suffixes.groupBy(F.substring_index("suffix", ".", -1).alias("_top"))
+             .agg(F.collect_set("suffix").alias("_known")))
+    hosts = df.withColumn("_host", url_host(F.col(url_col)))
+    hosts = hosts.join(known, F.substring_index("_host", ".", -1) == F.col("_top"), "left")
+    hits = F.filter(host_tails(F.col("_host")), lambda t: F.array_contains("_known", t["tail"]))
+    hosts = hosts.withColumn("_k", F.coalesce(F.array_max(F.transform(hits, lambda t: t["n_labels"])), F.lit(0)))
     labels = F.split(F.col("_host"), r"\.")
     n = F.size(labels)
-    k = F.coalesce(F.col("_k"), F.lit(0))
+    k = F.col("_k")
     suffix = F.when(k > 0, F.array_join(F.slice(labels, n - k + 1, k), ".")).otherwise(F.lit(""))
     domain = F.when(k >= n, F.lit("")).otherwise(F.element_at(labels, n - k))
     sub = F.when(n - k - 1 > 0, F.array_join(F.slice(labels, 1, n - k - 1), ".")).otherwise(F.lit(""))
-    return best.select(*cols, sub.alias("subdomain"), domain.alias("domain"), suffix.alias("suffix"))
+    return hosts.select(*cols, sub.alias("subdomain"), domain.alias("domain"), suffix.alias("suffix"))
 
 
 def split_url_domains(events: DataFrame, suffixes: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from caratflow.operators import catalog, schema
 from caratflow.operators.graph import connected_components
 from caratflow.plans import crawl, queries
 from caratflow.session import apply_job_conf
-from caratflow.sources import crawl_files, files
+from caratflow.sources import crawl_files, event_lines, files
 
 
 def test_order_ids_round_once_and_keep_any_length(spark):
@@ -73,3 +73,24 @@ def test_listings_without_suffix_are_read_back(spark, tmp_path):
     files.write_by_suffix(rows, f"{tmp_path}/l", "append")
     assert {r.suffix for r in files.read_by_suffix(spark, f"{tmp_path}/l").collect()} == {"", "com"}
     assert files.read_by_suffix(spark, f"{tmp_path}/none") is None
+
+
+def test_cart_numbers_stay_as_written(spark):
+    apply_job_conf(spark)
+    line = '{"cart_products": [{"price": 12.50, "option": [1.50, "2.0", {"value_label": 3.0, "value_id": 7}]}, 5, {"option": 1e3}, {}]}'
+    good = event_lines.good_lines(spark.createDataFrame([("f", 0, line)], "file_name string, line_no long, line string")
+                                  .withColumn("landed_at", F.current_timestamp()))
+    got = {r.position: r.option and [(o.value_label, o.value_id) for o in r.option]
+           for r in event_lines.normalize_cart_options(good).collect()}
+    assert got == {1: [("1.50", None), ("2.0", None), ("3.0", 7)], 3: [("1e3", None)], 4: None}
+    [event] = event_lines.conform_events(good).collect()
+    assert [c.price for c in event.cart_products] == ["12.50", None, None]
+
+
+def test_longest_suffix_wins(spark):
+    suffixes = spark.createDataFrame([("uk",), ("co.uk",), ("com",), ("shop.com",)], "suffix string")
+    want = {"https://www.ring.co.uk/a": ("www", "ring", "co.uk"), "http://a.b.shop.com?x": ("a", "b", "shop.com"),
+            "ring.uk": ("", "ring", "uk"), "co.uk": ("", "", "co.uk"), "https://m.ring.example/": ("m.ring", "example", "")}
+    urls = spark.createDataFrame([(u,) for u in want], "url string")
+    got = {r.url: (r.subdomain, r.domain, r.suffix) for r in catalog.with_url_parts(urls, suffixes).collect()}
+    assert got == want
