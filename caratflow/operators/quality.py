@@ -9,6 +9,7 @@ uniqueness checks in one more, instead of one job per check.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,6 +103,14 @@ def run_checks(tables: dict[str, DataFrame], suite: dict[str, TableChecks]) -> D
     return out
 
 
+def check_relationships(table_name: str, table: DataFrame, keys: dict[str, DataFrame]) -> DataFrame:
+    """Count the rows whose key has no row in its dimension (NULL passes), one report row per key column."""
+    parts = [check_accepted_values(table, col, dim, col).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failures"))
+             .select(F.lit(table_name).alias("table_name"), F.lit(col).alias("column_name"),
+                     F.lit("relationships").alias("check_name"), "failures") for col, dim in keys.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 WEEKDAY_SHORT = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 

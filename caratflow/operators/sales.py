@@ -252,10 +252,10 @@ def fact_sales(staged: DataFrame, locations: DataFrame, as_of: Column) -> DataFr
 def merge_fact_sales(existing: DataFrame, incoming: DataFrame, as_of: Column) -> DataFrame:
     """Upsert on sale_id: incoming rows win and get ``date_updated = as_of``,
     keeping the first ``date_inserted``; sales only in ``existing`` stay."""
-    old = existing.select(F.col("sale_id").alias("_sid"), F.col("date_inserted").alias("_ins"))
-    new = (incoming.join(old, F.col("sale_id") == F.col("_sid"), "left")
-           .withColumn("date_inserted", F.coalesce("_ins", as_of))
-           .withColumn("date_updated", as_of)
-           .select(*FACT_COLUMNS))
-    kept = existing.join(incoming.select("sale_id"), "sale_id", "left_anti").select(*FACT_COLUMNS)
-    return new.unionByName(kept)
+    old = existing.select(F.struct(*FACT_COLUMNS).alias("old"))
+    new = incoming.select(F.struct(*FACT_COLUMNS).alias("new"))
+    times = {"date_inserted": F.coalesce("old.date_inserted", as_of),
+             "date_updated": F.when(F.col("new").isNotNull(), as_of).otherwise(F.col("old.date_updated"))}
+    return old.join(new, F.col("old.sale_id") == F.col("new.sale_id"), "full").select(*(
+        times.get(c, F.when(F.col("new").isNotNull(), F.col(f"new.{c}")).otherwise(F.col(f"old.{c}"))).alias(c)
+        for c in FACT_COLUMNS))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caratflow.operators import catalog, geo, marts, profile, quality, sales, schema
-from caratflow.plans.crawl import Crawl
+from caratflow.plans.crawl import Crawl, run_product_crawl
 from caratflow.plans.star import Star, as_of_column
 from caratflow.session import apply_job_conf
 from caratflow.sources import crawl_files, event_lines, files
@@ -21,12 +21,15 @@ from caratflow.sources.tables import ShopTables
 
 STAR_DIMENSIONS = ["dim_date", "dim_customer", "dim_store", "dim_location", "dim_color", "dim_metal",
                    "dim_product", "dim_stone"]
+FACT_KEYS = {"date_id": "dim_date", "customer_id": "dim_customer", "store_id": "dim_store", "location_id": "dim_location",
+             "product_id": "dim_product", "color_id": "dim_color", "metal_id": "dim_metal", "stone_id": "dim_stone"}
 
 
 # ------------------------------------------------------------------ star schema
 
 def publish_star_schema(spark: SparkSession, data_dir: str, out_dir: str, database: str = "shop_star",
-                        as_of: _dt.datetime | None = None, fail_on_check: bool = False) -> DataFrame:
+                        as_of: _dt.datetime | None = None, fail_on_check: bool = False,
+                        events: DataFrame | None = None, merge: bool = False) -> DataFrame:
     """Build and publish the eight dimensions, the sales fact (partitioned
     by month), both marts, the check report and the checkout lines set aside
     (``checkout_rejects``), all from one set of inputs.
@@ -34,9 +37,11 @@ def publish_star_schema(spark: SparkSession, data_dir: str, out_dir: str, databa
     Dimensions are published first and the fact and marts are built from the
     published tables, so every fact key refers to a published row.  Each
     table is replaced atomically; rerunning republishes identical tables.
+    ``events`` stand in for the folder's own.  With ``merge``, sales join those
+    that the published fact already holds, as in :func:`merge_fact_sales`.
     Returns the published fact (without its partition column).
     """
-    s = Star(spark, data_dir, as_of=as_of)
+    s = Star(spark, data_dir, events, as_of)
 
     def pub(df: DataFrame, table: str, partition_by=None) -> DataFrame:
         files.publish_table(df, f"{database}.{table}", out_dir, partition_by)
@@ -48,21 +53,70 @@ def publish_star_schema(spark: SparkSession, data_dir: str, out_dir: str, databa
     staged = sales.staged_sales(s.earliest, s.picked, dims["dim_color"], dims["dim_metal"],
                                 dims["dim_stone"], s.rates)
     fact = sales.fact_sales(staged, bridge, s.as_of)
+    if merge and spark.catalog.tableExists(f"{database}.fact_sales"):
+        fact = sales.merge_fact_sales(spark.table(f"{database}.fact_sales"), fact, s.as_of)
     fact = pub(files.with_month(fact), "fact_sales", ["year_month"]).select(*sales.FACT_COLUMNS)
     pub(marts.revenue_analysis(fact, dims["dim_date"], dims["dim_store"], dims["dim_location"]),
         "revenue_analysis")
     pub(marts.product_performance(fact, dims["dim_product"], dims["dim_color"], dims["dim_metal"],
                                   dims["dim_stone"]), "product_performance")
-    tables = {**dims, "fact_sales": fact}
-    report = pub(quality.run_checks(tables, quality.star_suite({k: v.columns for k, v in tables.items()})),
-                 "check_report")
-    if fail_on_check:
-        failed = report.filter("failures > 0").count()
-        if failed:
-            raise RuntimeError(f"{failed} data checks failed; see {database}.check_report")
+    check_published_star(spark, out_dir, database, fail_on_check)
     return fact
 
 
+def check_published_star(spark: SparkSession, out_dir: str, database: str = "shop_star",
+                         fail_on_check: bool = False) -> DataFrame:
+    """Check the published tables of a star as they are stored, and publish the ``check_report``.
+
+    The declared suite comes first, then the fact's keys against their dimensions.
+    """
+    tables = {name: spark.table(f"{database}.{name}") for name in STAR_DIMENSIONS}
+    fact = tables["fact_sales"] = spark.table(f"{database}.fact_sales").select(*sales.FACT_COLUMNS)
+    report = quality.run_checks(tables, quality.star_suite({k: v.columns for k, v in tables.items()})).unionByName(
+        quality.check_relationships("fact_sales", fact, {key: tables[dim] for key, dim in FACT_KEYS.items()}))
+    files.publish_table(report, f"{database}.check_report", out_dir)
+    report = spark.table(f"{database}.check_report")
+    if fail_on_check and (failed := report.filter("failures > 0").count()):
+        raise RuntimeError(f"{failed} data checks failed; see {database}.check_report")
+    return report
+
+
+def load_landed_sales(spark: SparkSession, data_dir: str, out_dir: str, database: str = "shop_star",
+                      as_of: _dt.datetime | None = None) -> DataFrame:
+    """Load newly landed event lines and merge their sales into the published star.
+
+    Landed events are kept under ``out_dir/landed_events``, each line once however
+    often the job runs; lines that are no event are published as ``rejected_lines``.
+    The star is then published from the stored and the landed events together.
+    """
+    tables = ShopTables(spark, data_dir)
+    apply_job_conf(spark)
+    folder = f"{out_dir}/landed_events"
+    landed = event_lines.landed_events(tables.event_lines)
+    stored = files.read_stored(spark, folder)
+    if stored is not None:
+        landed = landed.join(stored.select("event_id"), "event_id", "left_anti")
+    landed.write.mode("append").parquet(folder)
+    rejected = event_lines.split_malformed_lines(tables.event_lines).filter("not good").drop("good")
+    files.publish_table(rejected, f"{database}.rejected_lines", out_dir)
+    events = tables.shop_events.unionByName(spark.read.parquet(folder))
+    return publish_star_schema(spark, data_dir, out_dir, database, as_of, events=events, merge=True)
+
+
+def publish_crawled_products(spark: SparkSession, data_dir: str, out_dir: str, database: str = "shop_star") -> DataFrame:
+    """Run the product crawl and publish ``dim_product`` and ``dim_stone`` with its listings.
+
+    A listing that the crawl files hold already is not replaced.
+    """
+    crawled = run_product_crawl(spark, data_dir, f"{out_dir}/crawl")
+    stored = crawl_files.load_product_files(ShopTables(spark, data_dir).crawl_files)
+    new = crawled.join(stored.select("product_id", "suffix"), ["product_id", "suffix"], "left_anti")
+    star = Star(spark, data_dir, listings=stored.unionByName(new, allowMissingColumns=True))
+    files.publish_table(star.dim_product, f"{database}.dim_product", out_dir)
+    files.publish_table(star.dim_stone, f"{database}.dim_stone", out_dir)
+    return spark.table(f"{database}.dim_product")
+
+
 def merge_fact_sales(spark: SparkSession, table: str, incoming: DataFrame, as_of: _dt.datetime,
                      out_dir: str) -> DataFrame:
     """Upsert ``incoming`` fact rows into the published fact ``table``.

@@ -450,3 +450,8 @@ def replace_published_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the whole star into a fresh folder; returns the fact."""
     return jobs.publish_star_schema(spark, data_dir, new_run_dir(spark, "star"))
+
+
+def publish_crawled_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product dimension with the listings of a new crawl, published into a fresh folder."""
+    return jobs.publish_crawled_products(spark, data_dir, new_run_dir(spark, "crawled-products"), "caratflow_crawled")

@@ -35,11 +35,12 @@ class Star:
     """Lazy plans of every star table for one set of inputs."""
 
     def __init__(self, spark: SparkSession, data_dir: str, events: DataFrame | None = None,
-                 as_of: _dt.datetime | None = None):
+                 as_of: _dt.datetime | None = None, listings: DataFrame | None = None):
         apply_job_conf(spark)
         self.spark = spark
         self.tables = ShopTables(spark, data_dir)
         self._events = events
+        self._listings = listings
         self.as_of = as_of_column(as_of)
 
     # inputs -----------------------------------------------------------
@@ -62,6 +63,8 @@ class Star:
     # catalogue --------------------------------------------------------
     @cached_property
     def listings(self) -> DataFrame:
+        if self._listings is not None:
+            return self._listings
         return crawl_files.load_product_files(self.tables.crawl_files)
 
     @cached_property

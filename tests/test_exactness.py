@@ -6,7 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from caratflow.functions.numbers import normalize_order_id
-from caratflow.operators import catalog, schema
+from caratflow.operators import catalog, sales, schema
 from caratflow.operators.graph import connected_components
 from caratflow.plans import crawl, queries
 from caratflow.session import apply_job_conf
@@ -94,3 +94,26 @@ def test_longest_suffix_wins(spark):
     urls = spark.createDataFrame([(u,) for u in want], "url string")
     got = {r.url: (r.subdomain, r.domain, r.suffix) for r in catalog.with_url_parts(urls, suffixes).collect()}
     assert got == want
+
+
+def test_landed_lines_become_stored_events(spark, sf0001):
+    apply_job_conf(spark)
+    line = '{"time_stamp": "1590000000", "product_id": 7.50, "is_paypal": true, "option": {"price": 1.50}, "cart_products": [{"product_id": "12"}]}'
+    lines = spark.createDataFrame([("f", 3, line), ("f", 4, line), ("f", 5, "cut {")], "file_name string, line_no long, line string")
+    events = event_lines.landed_events(lines.withColumn("landed_at", F.current_timestamp()))
+    stored = spark.read.parquet(f"{sf0001}/shop_events.parquet")
+    assert sorted(events.dtypes) == sorted(stored.dtypes)
+    got = [(r.event_id, r.time_stamp, r.product_id, r.option[0].price, r.cart_products[0].product_id) for r in events.collect()]
+    assert sorted(got) == [(f"f:{n}", 1590000000, "7.50", "1.50", 12) for n in (3, 4)]
+
+
+def test_merged_sales_keep_their_first_load_time(spark):
+    times = [F.timestamp_seconds(F.lit(n)) for n in (1, 2)]
+
+    def fact(ids, price, when):
+        rows = spark.createDataFrame([(i,) for i in ids], "sale_id long")
+        return rows.select("sale_id", *(F.lit(price).alias(c) for c in sales.FACT_COLUMNS[1:-2]), *(when.alias(c) for c in sales.FACT_COLUMNS[-2:]))
+
+    merged = sales.merge_fact_sales(fact([1, 2], 5, times[0]), fact([2, 3], None, times[1]), times[1])
+    got = merged.select("sale_id", "price", F.unix_timestamp("date_inserted"), F.unix_timestamp("date_updated")).collect()
+    assert sorted(map(tuple, got)) == [(1, 5, 1, 1), (2, None, 1, 2), (3, None, 2, 2)]
