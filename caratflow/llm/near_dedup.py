@@ -1,7 +1,7 @@
 """Near duplicates by HyperMinHash sketches of word shingles.
 
 Each document's set of five-word shingles becomes 128 small registers.  Bands
-of five registers name buckets, and documents that share a bucket are compared:
+of a few registers name buckets, and documents that share a bucket are compared:
 first by the similarity that their registers suggest, corrected for registers
 that agree by chance, then on their full shingle sets.  Linked documents form
 components, of which the smallest doc_id stays.
@@ -13,6 +13,7 @@ returns only links that join what was apart, never all pairs.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from hashlib import blake2b
 
 import numpy as np
@@ -26,7 +27,7 @@ from caratflow.session import new_run_dir
 
 SHINGLE_WORDS = 5
 REGISTERS = 128
-BANDS, BAND_REGISTERS = 25, 5
+MISSED = 1e-6  # accepted chance that a pair at the limit shares no bucket
 
 _NOT_SPACE = np.array([not (b == 32 or 9 <= b <= 13) for b in range(256)])
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
@@ -76,13 +77,19 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     return packed
 
 
-_BAND_FACTORS = mix(np.arange(100, 100 + BANDS * BAND_REGISTERS, dtype=np.uint64)).reshape(BANDS, -1) | np.uint64(1)
+_BAND_FACTORS = mix(np.arange(100, 100 + REGISTERS, dtype=np.uint64)) | np.uint64(1)
 
 
-def band_keys(packed: np.ndarray) -> np.ndarray:
-    """One 64-bit key for each band of five registers."""
-    banded = packed[:BANDS * BAND_REGISTERS].reshape(BANDS, -1).astype(np.uint64)
-    return mix((banded * _BAND_FACTORS).sum(axis=1) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+def band_width(percent: int) -> int:
+    """Registers in a band: as many as leave pairs that overlap by ``percent`` a common band, but for ``MISSED``."""
+    return max((n for n in range(2, REGISTERS) if (1 - (percent / 100) ** n) ** (REGISTERS // n) <= MISSED), default=1)
+
+
+def band_keys(packed: np.ndarray, width: int) -> np.ndarray:
+    """One 64-bit key for each band of ``width`` registers."""
+    bands = REGISTERS // width
+    banded = packed[:bands * width].astype(np.uint64) * _BAND_FACTORS[:bands * width]
+    return mix(banded.reshape(bands, width).sum(axis=1) + np.arange(bands, dtype=np.uint64)).view(np.int64)
 
 
 def mark_near_copies(docs: DataFrame, percent: int = 85, block: int = 1000) -> DataFrame:
@@ -94,13 +101,15 @@ def mark_near_copies(docs: DataFrame, percent: int = 85, block: int = 1000) -> D
     nothing; one without an id neither, and it is kept.  Rows that repeat an id
     and text all get the same result.
 
-    The bands miss a pair at 85 percent about once in two million times.
+    The bands are narrower for a lower ``percent``, so that they miss a pair at the
+    limit less than once in a million times.
     ``block`` is the number of documents of one bucket that meet in a task,
     counted on each side.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near-copies")
-    (map_texts(docs, lambda: _sketch, "n_shingles long, node long, bands array<long>", keep=("doc_id",))
+    width = band_width(percent)
+    (map_texts(docs, lambda: partial(_sketch, width=width), "n_shingles long, node long, bands array<long>", keep=("doc_id",))
      .select("row.doc_id", "n_shingles", "node", "bands").write.parquet(f"{folder}/sketches"))
     sketches = spark.read.parquet(f"{folder}/sketches")
     nodes = sketches.filter("doc_id is not null and node is not null")
@@ -128,10 +137,10 @@ def _node(shingles: np.ndarray) -> int:
     return int.from_bytes(blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def _sketch(texts: pa.Array) -> list:
+def _sketch(texts: pa.Array, width: int) -> list:
     sets = list(shingle_sets(texts))
     return [[len(s) for s in sets], [_node(s) if len(s) else None for s in sets],
-            [band_keys(registers(s)) if len(s) else [] for s in sets]]
+            [band_keys(registers(s), width) if len(s) else [] for s in sets]]
 
 
 def _shared_buckets(nodes: DataFrame, block: int) -> DataFrame:

@@ -28,8 +28,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that near copies link together."""
-    return near_dedup.drop_near_copies(docs)
+    """Keep one document of each group that near copies link together, from four fifths of common shingles on."""
+    return near_dedup.drop_near_copies(docs, percent=80)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

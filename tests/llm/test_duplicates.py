@@ -7,8 +7,9 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from caratflow.llm.exact_dedup import drop_copies, grow_directory, mark_copies
-from caratflow.llm.near_dedup import drop_near_copies, mark_near_copies
+from caratflow.llm.near_dedup import REGISTERS, band_width, drop_near_copies, mark_near_copies
 from caratflow.llm.repeated_text import remove_repeats
 
 SCHEMA = "doc_id long, text string, row string, hash string"  # two columns whose names the operators use too
@@ -94,6 +95,21 @@ def test_near_copies_without_id_or_rows(spark):
     assert drop_near_copies(frame(spark, ROWS)).columns == ["doc_id", "text", "row", "hash"]
 
 
+def test_corpus_drops_near_copies_from_four_fifths_on(spark):
+    words = [f"w{i}" for i in range(104)]  # 100 shingles, of which each changed word at an end takes one
+    rows = [(1, " ".join(words)), (2, " ".join(words[:-10] + [f"x{i}" for i in range(10)])),
+            (3, " ".join(f"v{i}" for i in range(104))), (4, " ".join([f"v{i}" for i in range(92)] + [f"y{i}" for i in range(12)]))]
+    assert {i for i, (_, label, _) in linked(rows, 80).items() if label != i} == {2}
+    assert {i for i, (_, label, _) in linked(rows, 85).items() if label != i} == set()
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, frame(spark, rows), "").collect()) == [1, 3, 4]
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 95])
+def test_bands_rarely_miss_a_pair_at_the_limit(percent):
+    width = band_width(percent)
+    assert (1 - (percent / 100) ** width) ** (REGISTERS // width) < 1e-6
+
+
 def repeats(rows, length=100):
     seen, want = set(), {}
     for i, text in sorted(rows):
