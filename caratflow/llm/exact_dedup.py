@@ -39,11 +39,18 @@ def mark_copies(docs: DataFrame, bucket_entries: int = 50_000, hash_bits: int =
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns; null texts count as empty."""
-    stays = (mark_copies(docs).filter("kept").select(F.col("doc_id").alias("_keep_id"), F.col("text_sha256").alias("_sha"))
+    """One document for each distinct text, with all its columns; null texts count as empty.
+
+    Of rows that repeat the id that stays, or of equal texts without any id, a hash of
+    their other columns picks one.  They are combined before the shuffle.
+    """
+    sha = F.sha2(F.coalesce("text", F.lit("")), 256)
+    others = F.xxhash64(F.to_json(F.struct(*(docs[c] for c in docs.columns if c != "text"))))
+    once = docs.groupBy("doc_id", sha.alias("sha")).agg(F.max_by(F.struct(*(docs[c] for c in docs.columns)), others).alias("row"))
+    stays = (mark_copies(docs).filter("kept").select(F.col("doc_id").alias("keep_id"), F.col("text_sha256").alias("keep_sha"))
              .distinct())
-    sha = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
-    return docs.join(stays, docs["doc_id"].eqNullSafe(F.col("_keep_id")) & (sha == F.col("_sha")), "left_semi")
+    same = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("sha") == F.col("keep_sha"))
+    return once.join(stays, same, "left_semi").select("row.*")
 
 
 def _hash(text: Column, bits: int) -> Column:

@@ -64,6 +64,12 @@ def test_copies_that_stay_keep_their_columns(spark):
     assert sorted(r.text for r in kept.collect()) == sorted({t for _, t in ROWS})
 
 
+def test_one_row_stays_of_rows_that_repeat_id_and_text(spark):
+    rows = [(7, "repeated"), (7, "repeated"), (3, "repeated"), (None, "no id"), (None, "no id"), (8, None), (8, ""), (7, "other")]
+    kept = [(r.doc_id, r.text or "") for r in drop_copies(frame(spark, rows)).collect()]
+    assert sorted(kept, key=str) == [(7, "other"), (7, "repeated"), (8, ""), (None, "no id")]
+
+
 def linked(rows, percent=85):
     """Shingle set sizes and components by comparing all pairs."""
     lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
