@@ -37,23 +37,23 @@ _EDGES = np.arange(REGISTERS, dtype=np.uint64) << (np.uint64(64) - _REGISTER_BIT
 _DONORS = np.stack([np.random.default_rng(i).permutation(REGISTERS) for i in range(REGISTERS)])
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+def shingle_sets(texts: pa.Array, length: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
     """The distinct shingles of each text as sorted 64-bit hashes.
 
-    A-Z count as lower case.  A text of fewer than five words is one shingle; one
-    without words, or null, has none.
+    A-Z count as lower case.  A text of fewer than ``length`` words (five at most) is one
+    shingle; one without words, or null, has none.
     """
     data, offsets = packed_bytes(texts)
     data = _LOWER[data]
     starts, ends, firsts = word_spans(data, offsets, _NOT_SPACE)
     words = span_hasher(data)(starts, ends)
-    shingles = np.zeros(max(0, len(words) - SHINGLE_WORDS + 1), np.uint64)
-    for place, factor in enumerate(_PLACES):
+    shingles = np.zeros(max(0, len(words) - length + 1), np.uint64)
+    for place, factor in enumerate(_PLACES[:length]):
         shingles += words[place:place + len(shingles)] * factor
     shingles = mix(shingles)
     for a, b in zip(firsts[:-1], firsts[1:], strict=True):
-        if b - a >= SHINGLE_WORDS:
-            yield np.unique(shingles[a:b - SHINGLE_WORDS + 1])
+        if b - a >= length:
+            yield np.unique(shingles[a:b - length + 1])
         else:
             yield mix((words[a:b] * _PLACES[:b - a]).sum(keepdims=True) + np.uint64(b - a)) if b > a else words[:0]
 
@@ -132,14 +132,14 @@ def drop_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     return docs.join(gone, docs["doc_id"] == F.col("_gone"), "left_anti")
 
 
-def _node(shingles: np.ndarray) -> int:
+def set_name(shingles: np.ndarray) -> int:
     """A 64-bit name for a whole shingle set."""
     return int.from_bytes(blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
 def _sketch(texts: pa.Array, width: int) -> list:
     sets = list(shingle_sets(texts))
-    return [[len(s) for s in sets], [_node(s) if len(s) else None for s in sets],
+    return [[len(s) for s in sets], [set_name(s) if len(s) else None for s in sets],
             [band_keys(registers(s), width) if len(s) else [] for s in sets]]
 
 
@@ -176,7 +176,7 @@ def _links(docs: DataFrame, nodes: DataFrame, buckets: DataFrame, percent: int)
 
 def _full_sets(texts: pa.Array) -> list:
     sets = list(shingle_sets(texts))
-    return [[_node(s) if len(s) else None for s in sets], [s.tobytes() for s in sets]]
+    return [[set_name(s) if len(s) else None for s in sets], [s.tobytes() for s in sets]]
 
 
 def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[list[int], list[np.ndarray]]]:

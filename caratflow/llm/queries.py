@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caratflow.llm import (chat, decontaminate, exact_dedup, language_id, near_dedup, pieces, quality, repeated_text,
-                           toxicity, warc)
+                           similarity_join, token_alignment, toxicity, warc)
 from caratflow.session import new_run_dir
 from caratflow.sources.tables import read_table
 
@@ -109,3 +109,16 @@ def dialogue_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats passages that stand earlier in the corpus."""
     return repeated_text.remove_repeats(read_table(spark, data_dir, "documents")).drop("kept")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return similarity_join.join_similar(read_table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a SentencePiece model align in each document."""
+    pair = token_alignment.TokenizerPair(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), model_path())
+    found = token_alignment.align_tokens(read_table(spark, data_dir, "documents"), pair, keep=("doc_id",), hashed=True)
+    return found.select("row.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        F.col("groups").alias("groups_sha256"))

@@ -70,13 +70,13 @@ def test_one_row_stays_of_rows_that_repeat_id_and_text(spark):
     assert sorted(kept, key=str) == [(7, "other"), (7, "repeated"), (8, ""), (None, "no id")]
 
 
-def linked(rows, percent=85):
+def linked(rows, percent=85, length=5):
     """Shingle set sizes and components by comparing all pairs."""
     lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
     sets = {}
     for i, text in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(lower))
-        sets[i] = {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
+        sets[i] = {tuple(words[k:k + length]) for k in range(max(1, len(words) - length + 1))} if words else set()
     label = {i: i for i in sets}
     for a in sets:
         for b in sets:
