@@ -7,6 +7,7 @@ score so far (Viterbi); the best path back gives the pieces.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -14,12 +15,14 @@ from functools import cached_property
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caratflow.llm.text_maps import map_texts
 
-MOST_CACHED = 300_000
+MOST_CACHED = 600_000  # distinct words whose ids a task remembers
+DECODED_TOKENS = 500_000  # tokens decoded at once, or one longer text
 
 
 @dataclass
@@ -35,9 +38,12 @@ class PieceModel:
     unknown: float
 
     @cached_property
-    def bytes_of(self) -> dict[int, bytes]:
-        return ({i: piece.encode() for piece, (i, _) in self.pieces.items()}
-                | {i: bytes([b]) for b, i in enumerate(self.byte_ids)})
+    def spellings(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all ids in a row, and where those of each id start; some ids have none."""
+        known = ({i: piece.encode() for piece, (i, _) in self.pieces.items()}
+                 | {i: bytes([b]) for b, i in enumerate(self.byte_ids)})
+        spelt = [known.get(i, b"") for i in range(max(known) + 1)]
+        return np.frombuffer(b"".join(spelt), np.uint8), np.cumsum([0, *map(len, spelt)])
 
     @cached_property
     def splits_at_blanks(self) -> bool:
@@ -78,15 +84,32 @@ class _Encoder(dict):
         for piece, (i, score) in model.pieces.items():
             self.automaton.add_word(piece, (i, len(piece), score))
         self.automaton.make_automaton()
+        self.characters = {piece for piece in model.pieces if len(piece) == 1}
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.best_path(word), np.int32).tobytes()
+        known = self.characters.issuperset(word)
+        ids = array("i", self.best_known_path(word) if known else self.best_path(word)).tobytes()
         if len(self) >= MOST_CACHED:
             self.clear()
         if len(word) < 50:
             self[word] = ids
         return ids
 
+    def best_known_path(self, word: str) -> list[int]:
+        """The best path through a word whose characters are all pieces, so that every place can be reached."""
+        best, back = [0.0] + [float("-inf")] * len(word), [(0, -1)] * (len(word) + 1)
+        for last, (piece, length, score) in self.automaton.iter(word):
+            end = last + 1
+            if (total := best[end - length] + score) > best[end]:
+                best[end] = total
+                back[end] = length, piece
+        ids, end = [], len(word)
+        while end:
+            length, piece = back[end]
+            ids.append(piece)
+            end -= length
+        return ids[::-1]
+
     def best_path(self, word: str) -> list[int]:
         best, back = [0.0], [(0, -1)]
         matches = self.automaton.iter(word)
@@ -142,12 +165,29 @@ def decode_tokens(tokens: DataFrame, model: PieceModel) -> DataFrame:
     packed = tokens.select(F.struct("*").alias("row"), "token_ids")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = spread.value.bytes_of
+        letters, first = spread.value.spellings
         for batch in batches:
-            for first in range(0, len(batch), 500):
-                part = batch.slice(first, 500)
-                texts = [None if ids is None else b"".join([table.get(i, b"") for i in ids]).decode("utf-8", "replace")[1:]
-                         for ids in part.column("token_ids").to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(texts, pa.string())], names=["row", "text"])
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(batch.column("token_ids")), 0).to_numpy(zero_copy_only=False),
+                             dtype=np.int64)
+            start, before = 0, 0
+            while start < len(ends):
+                stop = max(start + 1, int(np.searchsorted(ends, before + DECODED_TOKENS, "right")))
+                part = batch.slice(start, stop - start)
+                texts = pa.array(_spell(part.column("token_ids"), letters, first), pa.string())
+                yield pa.RecordBatch.from_arrays([part.column("row"), texts], names=["row", "text"])
+                start, before = stop, int(ends[stop - 1])
 
     return packed.mapInArrow(decode, packed.select("row", F.lit(None).cast("string").alias("text")).schema)
+
+
+def _spell(token_ids: pa.Array, letters: np.ndarray, first: np.ndarray) -> list[str | None]:
+    """The text of each list of ids, without the blank that was put before it."""
+    ids = pc.fill_null(token_ids.flatten(), -1).to_numpy(zero_copy_only=False)
+    ids = np.where((ids >= 0) & (ids < len(first) - 1), ids, len(first) - 1)  # the last one, with no bytes, for unknown ids
+    sizes = np.diff(first, append=first[-1])[ids]
+    ends = np.cumsum(sizes)
+    spelt = letters[np.repeat(first[ids] - ends + sizes, sizes) + np.arange(sizes.sum())].tobytes()
+    counts = pc.fill_null(pc.list_value_length(token_ids), 0).to_numpy(zero_copy_only=False)
+    cuts = np.append(0, ends)[np.append(0, np.cumsum(counts))].tolist()
+    return [spelt[a:b].decode("utf-8", "replace")[1:] if known else None
+            for a, b, known in zip(cuts, cuts[1:], token_ids.is_valid().to_pylist(), strict=False)]

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from caratflow.llm.text_maps import map_texts, pieces_of
 from caratflow.session import new_run_dir
 
-MOST_CACHED = 300_000  # distinct words, and distinct windows, that a task remembers
+MOST_CACHED = 500_000  # distinct words, and distinct windows, that a task remembers
 PAIR_BASE = 1 << 31  # a pair of ids as one number: first id times this plus the second
 SPREAD_PAIRS = 1 << 20  # pairs whose counts every task holds; the others are joined
 
@@ -82,12 +84,15 @@ class _Words(dict):
         super().__init__()
         self.pair = pair
 
-    def __missing__(self, word: str) -> tuple[bytes, bytes] | None:
+    def encode(self, word: str) -> tuple[list[int], list[int]] | None:
         a, b = self.pair.first.encode_ordinary(word), self.pair.second.encode(word[1:])  # the model adds the first blank
         first, second = self.pair.bytes_of
         spelt = word.encode()
-        same = spelt == b"".join([first[i] for i in a]) == b"".join([second[i] for i in b])
-        ids = (np.array(a, np.int32).tobytes(), np.array(b, np.int32).tobytes()) if same else None
+        return (a, b) if spelt == b"".join([first[i] for i in a]) == b"".join([second[i] for i in b]) else None
+
+    def __missing__(self, word: str) -> tuple[bytes, bytes] | None:
+        ids = self.encode(word)
+        ids = ids and tuple(array("i", side).tobytes() for side in ids)
         if len(self) >= MOST_CACHED:
             self.clear()
         if len(word) < 50:
@@ -109,7 +114,7 @@ class _Windows:
         known = self.numbers.get(window)
         if known is None:
             known = self.numbers[window] = len(self.groups)
-            groups, links = self.align(*(np.frombuffer(ids, np.int32).tolist() for ids in window))
+            groups, links = self.align(*(array("i", ids).tolist() for ids in window))
             self.groups.append(";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups))
             self.n_groups.append(len(groups))
             self.links.append(links)
@@ -173,31 +178,44 @@ class _Aligner:
 
 
 def count_links(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
-    """How often each pair of ids is linked in all texts: (pair, n)."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _Aligner(pair)
-        seen: list[int] = []
+    """How often each pair of ids is linked in all texts: (pair, n).
 
-        def counted() -> pa.RecordBatch:
-            windows = aligner.windows
-            times = np.bincount(seen, minlength=len(windows.links))
-            pairs, where = np.unique([p for links in windows.links for p in links], return_inverse=True)
-            n = np.bincount(where, np.repeat(times, [len(links) for links in windows.links])).astype(np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(pairs, pa.int64()), pa.array(n, pa.int64())], names=["pair", "n"])
+    Words are counted first, so that each distinct one is aligned once.  Pieces write a blank
+    as U+2581; texts that hold this mark themselves are not spelt by them and do not count.
+    """
 
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words: Counter[str] = Counter()
         for batch in batches:
             for piece in pieces_of(batch):
                 for text in piece.column("text").to_pylist():
-                    if tokens := aligner.tokens(text):
-                        seen += aligner.split(*tokens)
-                if len(seen) > 5_000_000 or len(aligner.windows.links) > MOST_CACHED:
-                    yield counted()
-                    aligner.windows, seen = _Windows(aligner.bytes_of), []
-        yield counted()
-
-    return (docs.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "pair long, n long")
-            .groupBy("pair").agg(F.sum("n").alias("n")))
+                    words.update(_WORD.findall(" " + text))
+                if len(words) > MOST_CACHED:
+                    yield _table(words, "word", pa.string())
+                    words.clear()
+        yield _table(words, "word", pa.string())
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner = _Aligner(pair)
+        pairs: Counter[int] = Counter()
+        for batch in batches:
+            for word, n in zip(batch.column("word").to_pylist(), batch.column("n").to_pylist(), strict=True):
+                if ids := aligner.words.encode(word):
+                    for link in aligner.windows.align(*ids)[1]:
+                        pairs[link] += n
+            if len(pairs) > MOST_CACHED:
+                yield _table(pairs, "pair", pa.int64())
+                pairs.clear()
+        yield _table(pairs, "pair", pa.int64())
+
+    total = F.sum("n").alias("n")
+    texts = docs.select(F.col("text").cast("string").alias("text")).filter("text <> '' and not contains(text, '\u2581')")
+    words = texts.mapInArrow(count_words, "word string, n long").groupBy("word").agg(total)
+    return words.mapInArrow(align, "pair long, n long").groupBy("pair").agg(total)
+
+
+def _table(counts: Counter, name: str, kind: pa.DataType) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(counts.keys(), kind), pa.array(counts.values(), pa.int64())], names=[name, "n"])
 
 
 def align_tokens(docs: DataFrame, pair: TokenizerPair, keep: tuple[str, ...] = ("*",), hashed: bool = False) -> DataFrame:
