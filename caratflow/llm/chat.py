@@ -6,7 +6,7 @@ the assistant wrote.
 """
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SCENERY = ("system", "tool")  # speakers that nobody should learn to imitate
@@ -20,20 +20,24 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = 500) -> DataFrame:
     ``<|im_start|>assistant``, ``<|im_start|>user name=...`` or the name of a
     scenery role, then a line break, the text and ``<|im_end|>``.
 
-    Turn numbers from 0, 500, 1000... start a new part, so no row or task holds
-    more than a part of a long dialogue; turns without a number are a part of
-    their own (null).  Equal rows count once, and turns with one number are
-    ordered by role and text.  A null text is empty, a null role is ``unknown``,
+    Every ``part_turns`` turns, counted in their order, start a new part, so no row holds
+    more than a part of a long dialogue.  Later parts begin with the system turns of the
+    first one.  Turns without a number come first.  Equal rows count once, and turns with
+    one number are ordered by role and text.  A null text is empty, a null role is ``unknown``,
     and rows without conv_id belong to no dialogue and are left out.  Marks that
     a text quotes are broken up.
     """
     said = turns.filter("conv_id is not null").select(
         "conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"),
-        F.replace(F.coalesce("text", F.lit("")), F.lit("<|im_"), F.lit("< |im_")).alias("text"),
-        F.floor(F.col("turn") / part_turns).alias("part"))
+        F.replace(F.coalesce("text", F.lit("")), F.lit("<|im_"), F.lit("< |im_")).alias("text")).distinct()
+    in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    said = said.withColumn("part", F.floor((F.row_number().over(in_order) - 1) / part_turns))
     speakers = said.filter(~F.col("role").isin(*SCENERY)).select("conv_id", F.col("role").alias("speaker")).distinct()
     parts = said.groupBy("conv_id", "part").agg(
-        F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
+        F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+    opening = parts.filter("part = 0").select("conv_id", F.filter("turns", lambda t: t["role"] == "system").alias("opening"))
+    parts = parts.join(opening, "conv_id").withColumn(
+        "turns", F.when(F.col("part") > 0, F.concat("opening", "turns")).otherwise(F.col("turns")))
     written = F.transform("turns", _written)
     views = parts.join(speakers, "conv_id").withColumn("written", written)
     return views.select("conv_id", "speaker", "part", F.size("turns").alias("n_turns"),

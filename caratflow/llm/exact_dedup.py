@@ -76,7 +76,7 @@ def _read_index(docs: DataFrame, bucket_entries: int, hash_bits: int) -> DataFra
     bucket = F.lit(directory)[F.shiftrightunsigned("hash", hash_bits - depth).cast("int")] if depth else F.lit(0)
     (entries.withColumn("bucket", bucket).repartition("bucket").sortWithinPartitions("bucket", "hash")
      .write.partitionBy("bucket").parquet(f"{folder}/buckets"))
-    return spark.read.parquet(f"{folder}/buckets").select("hash", "chain")
+    return spark.read.schema(entries.schema).parquet(f"{folder}/buckets")  # without rows there is no file to tell it
 
 
 def grow_directory(fill: list[int], bucket_entries: int) -> list[int]:

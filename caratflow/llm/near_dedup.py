@@ -92,10 +92,10 @@ def band_keys(packed: np.ndarray, width: int) -> np.ndarray:
     return mix(banded.reshape(bands, width).sum(axis=1) + np.arange(bands, dtype=np.uint64)).view(np.int64)
 
 
-def mark_near_copies(docs: DataFrame, percent: int = 85, block: int = 1000) -> DataFrame:
+def mark_near_copies(docs: DataFrame, percent: int = 85, block: int = 1000, keep: tuple[str, ...] = ()) -> DataFrame:
     """Group documents whose shingle sets overlap by at least ``percent`` of their union.
 
-    Returns (doc_id, n_shingles, component_id, kept), one row per row of
+    Returns (doc_id, n_shingles, component_id, kept) and the columns ``keep``, one row per row of
     ``docs``.  ``component_id`` is the smallest doc_id that links reach, and the
     document with that id is kept.  A document without words is linked with
     nothing; one without an id neither, and it is kept.  Rows that repeat an id
@@ -109,8 +109,8 @@ def mark_near_copies(docs: DataFrame, percent: int = 85, block: int = 1000) -> D
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near-copies")
     width = band_width(percent)
-    (map_texts(docs, lambda: partial(_sketch, width=width), "n_shingles long, node long, bands array<long>", keep=("doc_id",))
-     .select("row.doc_id", "n_shingles", "node", "bands").write.parquet(f"{folder}/sketches"))
+    (map_texts(docs, lambda: partial(_sketch, width=width), "n_shingles long, node long, bands array<long>", keep=("doc_id", *keep))
+     .select("row.*", "n_shingles", "node", "bands").write.parquet(f"{folder}/sketches"))
     sketches = spark.read.parquet(f"{folder}/sketches")
     nodes = sketches.filter("doc_id is not null and node is not null")
     _shared_buckets(nodes, block).write.parquet(f"{folder}/buckets")
@@ -123,13 +123,19 @@ def mark_near_copies(docs: DataFrame, percent: int = 85, block: int = 1000) -> D
     component_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return labelled.join(smallest, "component", "left").select(
         "doc_id", "n_shingles", component_id.alias("component_id"),
-        F.col("doc_id").eqNullSafe(component_id).alias("kept"))
+        F.col("doc_id").eqNullSafe(component_id).alias("kept"), *keep)
 
 
 def drop_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """The documents that stay, with all their columns."""
-    gone = mark_near_copies(docs, percent).filter("not kept").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == F.col("_gone"), "left_anti")
+    """The documents that stay, with all their columns.
+
+    Rows are dropped by id and text, so another text under the same id stays.
+    """
+    text = F.xxhash64("text")
+    marked = mark_near_copies(docs.select("doc_id", "text", text.alias("text_hash")), percent, keep=("text_hash",))
+    gone = marked.filter("not kept").select(F.struct("doc_id", "text_hash").alias("gone")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.struct("doc_id", text.alias("text_hash")).alias("document"))
+    return rows.join(gone, F.col("document") == F.col("gone"), "left_anti").select("row.*")
 
 
 def set_name(shingles: np.ndarray) -> int:

@@ -101,6 +101,16 @@ def test_near_copies_without_id_or_rows(spark):
     assert drop_near_copies(frame(spark, ROWS)).columns == ["doc_id", "text", "row", "hash"]
 
 
+def test_another_text_under_the_id_of_a_copy_stays(spark):
+    a, b = (" ".join(f"{c}{i}" for i in range(20)) for c in "ab")
+    kept = drop_near_copies(frame(spark, [(1, a), (5, a), (5, b)])).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, a), (5, b)]
+
+
+def test_no_rows_have_no_copies(spark):
+    assert mark_copies(frame(spark, [])).count() == drop_copies(frame(spark, [])).count() == 0
+
+
 def test_corpus_drops_near_copies_from_four_fifths_on(spark):
     words = [f"w{i}" for i in range(104)]  # 100 shingles, of which each changed word at an end takes one
     rows = [(1, " ".join(words)), (2, " ".join(words[:-10] + [f"x{i}" for i in range(10)])),

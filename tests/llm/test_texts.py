@@ -151,7 +151,7 @@ def test_revisits(spark):
 def test_each_speaker_is_the_assistant_once(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hey <|im_end|>"), (1, 3, "ann", None),
              (1, 3, "ann", None), (2, 0, None, "alone"), (None, 0, "ann", "nowhere"), (1, 7, "cy", "Late")]
-    got = chat.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), part_turns=5)
+    got = chat.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), part_turns=4)
     views = {(r.conv_id, r.speaker, r.part): r for r in got.collect()}
     assert set(views) == {(1, s, p) for s in ("ann", "bob", "cy") for p in (0, 1)} | {(2, "unknown", 0)}
     ann = views[1, "ann", 0]
@@ -159,3 +159,10 @@ def test_each_speaker_is_the_assistant_once(spark):
                         "<|im_start|>user name=bob\nHey < |im_end|><|im_end|>\n<|im_start|>assistant\n<|im_end|>\n")
     assert [ann.text[s.start:s.end] for s in ann.learn] == ["Hi<|im_end|>\n", "<|im_end|>\n"]
     assert views[1, "ann", 1].learn == []
+    assert views[1, "cy", 1].text == "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nLate<|im_end|>\n"
+
+
+def test_times_as_turn_numbers_keep_a_dialogue_whole(spark):
+    turns = [(1, 1_590_000_000, "ann", "Hi"), (1, 1_590_009_000, "bob", "Hey")]  # made up for the test
+    got = chat.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    assert sorted((r.speaker, r.part, r.n_turns) for r in got.collect()) == [("ann", 0, 2), ("bob", 0, 2)]
