@@ -58,6 +58,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "corpus")
     docs = read_table(spark, data_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+        kept = stage(spark, docs, data_dir)
+        kept.write.parquet(f"{folder}/{number}")
+        docs = spark.read.schema(kept.schema).parquet(f"{folder}/{number}")
     return docs
