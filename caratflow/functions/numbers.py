@@ -30,7 +30,8 @@ def normalize_order_id(col: Column | str) -> Column:
     rounded = F.when(F.substring(digits, point + 1, F.lit(1)) >= "5", raised).otherwise(kept)
     plain = F.regexp_replace(rounded, r"^0+(?=[0-9])", "")
     sign = F.when(c.startswith("-") & (plain != "0"), "-").otherwise("")
-    return F.when(c.rlike(DECIMAL_TEXT), F.concat(sign, plain))
+    usual = F.regexp_replace(F.substring_index(c, ".", 1), r"^0+(?=[0-9])", "")
+    return F.when(c.rlike(r"^[0-9]+(\.0*)?\z"), usual).when(c.rlike(DECIMAL_TEXT), F.concat(sign, plain))
 
 
 # Price text: the noise characters and the Arabic decimal separator.

@@ -74,18 +74,19 @@ def run_product_crawl(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     """
     c = Crawl(spark, data_dir)
     listings_dir = f"{out_dir}/listings"
-    stored = files.read_by_suffix(spark, listings_dir)
+    schema = c.listings.schema
+    stored = files.read_by_suffix(spark, listings_dir, schema)
     entries_out = c.entries_out
     if stored is not None:
         entries_out = entries_out.join(stored.select("product_id", "suffix").distinct(), ["product_id", "suffix"],
                                        "left_anti")
     # errors first: groups count as done once their listing is stored
     errors = catalog.route_fetch_errors(entries_out)
-    known = files.read_stored(spark, f"{out_dir}/errors")
+    known = files.read_stored(spark, f"{out_dir}/errors", errors.schema)
     if known is not None:
         errors = errors.subtract(known.select(errors.columns))
     errors.write.mode("append").partitionBy("bucket").parquet(f"{out_dir}/errors")
     files.write_by_suffix(catalog.crawl_product_listings(entries_out), listings_dir, "append")
-    stored = files.read_by_suffix(spark, listings_dir)
+    stored = files.read_by_suffix(spark, listings_dir, schema)
     catalog.nest_locales(stored).write.mode("overwrite").parquet(f"{out_dir}/documents")
     return stored

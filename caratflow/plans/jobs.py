@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caratflow.operators import catalog, geo, marts, profile, quality, sales, schema
+from caratflow.operators import catalog, dimensions, geo, marts, profile, quality, sales, schema
 from caratflow.plans.crawl import Crawl, run_product_crawl
 from caratflow.plans.star import Star, as_of_column
 from caratflow.session import apply_job_conf
@@ -47,10 +47,11 @@ def publish_star_schema(spark: SparkSession, data_dir: str, out_dir: str, databa
         files.publish_table(df, f"{database}.{table}", out_dir, partition_by)
         return spark.table(f"{database}.{table}")
 
-    dims = {name: pub(df, name) for name, df in s.dimensions().items()}
+    dims = {name: pub(df, name) for name, df in s.dimensions().items() if name != "dim_location"}
     pub(sales.checkout_rejects(s.checkout_lines), "checkout_rejects")
     bridge = pub(s.bridge, "ip_location_bridge")
-    staged = sales.staged_sales(s.earliest, s.picked, dims["dim_color"], dims["dim_metal"],
+    dims["dim_location"] = pub(dimensions.dim_location(bridge), "dim_location")
+    staged = sales.staged_sales(s.kept_earliest, s.kept_picked, dims["dim_color"], dims["dim_metal"],
                                 dims["dim_stone"], s.rates)
     fact = sales.fact_sales(staged, bridge, s.as_of)
     if merge and spark.catalog.tableExists(f"{database}.fact_sales"):
@@ -186,8 +187,9 @@ def load_product_files(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     apply_job_conf(spark)
     crawl = ShopTables(spark, data_dir).crawl_files
     crawl_files.skipped_files(crawl).write.mode("overwrite").parquet(f"{out_dir}/skipped_files")
-    files.write_by_suffix(crawl_files.load_product_files(crawl), f"{out_dir}/listings", "overwrite")
-    return files.read_by_suffix(spark, f"{out_dir}/listings")
+    listings = crawl_files.load_product_files(crawl)
+    files.write_by_suffix(listings, f"{out_dir}/listings", "overwrite")
+    return files.read_by_suffix(spark, f"{out_dir}/listings", listings.schema)
 
 
 def crawl_coverage(spark: SparkSession, data_dir: str, out_dir: str) -> dict:

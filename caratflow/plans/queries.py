@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caratflow.functions.numbers import parse_price
-from caratflow.operators import behaviour, catalog, geo, graph, marts, models, profile, quality, sales, schema
+from caratflow.operators import (behaviour, catalog, geo, graph, marts, models, price_history, profile, quality, sales,
+                                 schema, shopping)
 from caratflow.plans import jobs
 from caratflow.plans.crawl import Crawl
 from caratflow.plans.star import Star
@@ -392,6 +393,38 @@ def monthly_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.monthly_revenue_rollup(Star(spark, data_dir).revenue)
 
 
+# ----------------------------------------------------------------- prices and shopping
+
+def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prices of each listing over all crawl runs, with the time in which they held."""
+    apply_job_conf(spark)
+    return price_history.listing_price_history(crawl_files.all_listings(ShopTables(spark, data_dir).crawl_files))
+
+
+def sale_list_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sold cart line beside the price that its listing showed at the time of sale."""
+    s = Star(spark, data_dir)
+    return price_history.sale_list_prices(s.earliest, s.events, s.tables.public_suffixes,
+                                          listing_price_history(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shopping.products_bought_together(Star(spark, data_dir).earliest)
+
+
+def monthly_device_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shopping.monthly_device_retention(ShopTables(spark, data_dir).shop_events)
+
+
+def cart_abandonment_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Star(spark, data_dir)
+    return shopping.cart_abandonment_by_product(s.events, s.earliest)
+
+
+def recommendation_followups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shopping.recommendation_followups(ShopTables(spark, data_dir).shop_events)
+
+
 # ----------------------------------------------------------------- graphs and models
 
 def customer_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:

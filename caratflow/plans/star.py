@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from caratflow.operators import dimensions as dims
 from caratflow.operators import geo, marts, sales
-from caratflow.session import apply_job_conf
+from caratflow.session import apply_job_conf, new_run_dir
 from caratflow.sources import crawl_files
 from caratflow.sources.tables import ShopTables
 
@@ -43,6 +43,12 @@ class Star:
         self._listings = listings
         self.as_of = as_of_column(as_of)
 
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a step into the shared folder once, for all that builds on it."""
+        path = new_run_dir(self.spark, name)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     # inputs -----------------------------------------------------------
     @cached_property
     def events(self) -> DataFrame:
@@ -142,16 +148,33 @@ class Star:
     def earliest(self) -> DataFrame:
         return sales.earliest_checkouts(self.checkout_lines)
 
+    # Sales need these steps several times.  Each is computed once, and the events are
+    # read once for the checkouts and once for the page options.
+    @cached_property
+    def kept_earliest(self) -> DataFrame:
+        return self._keep(self.earliest, "earliest-checkouts")
+
+    @cached_property
+    def kept_picked(self) -> DataFrame:
+        return self._keep(self.picked, "picked-listings")
+
+    @cached_property
+    def kept_options(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The colour, metal and stone dimensions."""
+        values = self._keep(self.option_values, "option-values")
+        stones = dims.dim_stone(dims.catalog_stones(self.kept_picked), dims.observed_stones(values))
+        return (dims.dim_color(values, self.code_names), dims.dim_metal(values, self.code_names),
+                self._keep(stones, "stones"))
+
     @cached_property
     def staged(self) -> DataFrame:
-        return sales.staged_sales(self.earliest, self.picked, self.dim_color, self.dim_metal,
-                                  self.dim_stone, self.rates)
+        return sales.staged_sales(self.kept_earliest, self.kept_picked, *self.kept_options, self.rates)
 
     @cached_property
     def sale_locations(self) -> DataFrame:
         """Location keys of just the addresses that have checkouts; the
         same keys as the full address bridge, for far fewer lookups."""
-        ips = self.earliest.select(F.col("ip_address").alias("ip")).distinct()
+        ips = self.kept_earliest.select(F.col("ip_address").alias("ip")).distinct()
         return dims.ip_location_bridge(geo.geolocate_ips(ips, self.ranges))
 
     @cached_property
@@ -168,8 +191,7 @@ class Star:
 
     @cached_property
     def product_performance(self) -> DataFrame:
-        return marts.product_performance(self.fact, self.dim_product, self.dim_color, self.dim_metal,
-                                         self.dim_stone)
+        return marts.product_performance(self.fact, dims.dim_product(self.kept_picked), *self.kept_options)
 
     # the star as a dictionary of plans
     def dimensions(self) -> dict[str, DataFrame]:

@@ -23,7 +23,7 @@ ALLOY_TYPE = "array<struct<option_id:string,option_type_id:string,colour:string,
 
 TEXT_FIELDS = ["product_name", "sku", "attribute_set", "type_id", "min_price", "max_price",
                "gold_weight", "none_metal_weight", "material_design", "collection", "collection_id",
-               "product_type", "product_type_value"]
+               "product_type", "product_type_value", "category_name", "store_code", "gender"]
 LISTING_COLUMNS = ["product_id", "suffix", "product_name", "sku", "attribute_set_id", "attribute_set",
                    "type_id", "min_price", "max_price", "gold_weight", "none_metal_weight",
                    "fixed_silver_weight", "material_design", "collection", "collection_id",
@@ -112,7 +112,7 @@ def listing_fields(listing: Column, quoted_text: Column, renames: dict[str, str]
     out["attribute_set_id"] = variant_integer(member("attribute_set_id"))
     out["category"] = variant_integer(member("category"))
     out["fixed_silver_weight"] = variant_double(member("fixed_silver_weight"))
-    for f in ("category_name", "store_code", "gender", "media_image", "media_video"):
+    for f in ("media_image", "media_video"):
         out[f] = variant_text(member(f))
     out["stone"] = F.try_variant_get(member("stone"), "$", STONE_TYPE)
     out["color"] = F.try_variant_get(member("color"), "$", ALLOY_TYPE)

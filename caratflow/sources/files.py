@@ -106,11 +106,20 @@ def with_month(df: DataFrame, date_id_col: str = "date_id") -> DataFrame:
     return df.withColumn("year_month", F.substring(date_id_col, 1, 6))
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet rows that earlier runs stored, or None when there was none.
-    Any other failure to read is raised, so a run never redoes stored work."""
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that the caller has made in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet rows that earlier runs stored, or None when there was no run.
+    Any other failure to read is raised, so a run never redoes stored work.
+
+    Give the ``schema`` of a partitioned table: a run may have stored no row and so no
+    file, and folder names alone do not tell text from numbers."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -127,8 +136,8 @@ def write_by_suffix(listings: DataFrame, path: str, mode: str) -> None:
      .write.mode(mode).partitionBy("suffix").parquet(path))
 
 
-def read_by_suffix(spark: SparkSession, path: str) -> DataFrame | None:
-    """Listings as :func:`write_by_suffix` stored them, or None when there are none."""
-    stored = read_stored(spark, path)
+def read_by_suffix(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """Listings as :func:`write_by_suffix` stored them, or None when no run has."""
+    stored = read_stored(spark, path, schema)
     return stored and stored.withColumn("suffix", F.when(F.col("suffix") == NO_SUFFIX, "").otherwise(
         F.col("suffix").cast("string")))

@@ -3,6 +3,7 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from caratflow.functions.numbers import normalize_order_id
@@ -11,10 +12,12 @@ from caratflow.operators.graph import connected_components
 from caratflow.plans import crawl, queries
 from caratflow.session import apply_job_conf
 from caratflow.sources import crawl_files, event_lines, files
+from caratflow.sources.tables import read_table
 
 
 def test_order_ids_round_once_and_keep_any_length(spark):
-    want = {"910.4999999": "910", "910.5": "911", "-0.4": "0", "-2.5": "-3", "9.9996e2": "1000", "12e-1": "1", "007": "7",
+    want = {"910.4999999": "910", "910.5": "911", "-0.4": "0", "-2.5": "-3", "9.9996e2": "1000", "12e-1": "1", "007": "7", "00910.00": "910",
+            "000.": "0",
             ".5": "1", "9" * 40 + ".9": "1" + "0" * 40, "1" * 40: "1" * 40, "5e-3": "0", "1e5": "100000", "x": None, "": None}
     got = spark.createDataFrame([(t,) for t in want], "t string").select("t", normalize_order_id("t")).collect()
     assert dict(map(tuple, got)) == want
@@ -68,11 +71,26 @@ def test_crawl_reruns_add_nothing(spark, sf0001, tmp_path):
     assert errors.count() == errors.distinct().count() == before
 
 
+@pytest.mark.parametrize("status", [404, None])
+def test_crawl_reruns_after_a_run_without_listings(spark, sf0001, tmp_path, status):
+    """All pages are gone, or none was fetched yet."""
+    for table in ("shop_events", "public_suffixes"):
+        read_table(spark, sf0001, table).write.parquet(f"{tmp_path}/in/{table}.parquet")
+    log = read_table(spark, sf0001, "fetch_log")
+    log = log.withColumn("status", F.lit(status)).withColumn("html", F.lit(None).cast("string")) if status else log.limit(0)
+    log.write.parquet(f"{tmp_path}/in/fetch_log.parquet")
+    counts = []
+    for _ in range(2):
+        assert crawl.run_product_crawl(spark, f"{tmp_path}/in", f"{tmp_path}/out").count() == 0
+        counts.append(spark.read.schema("bucket string").parquet(f"{tmp_path}/out/errors").count())
+    assert counts[0] == counts[1] and (counts[0] > 0) == bool(status)
+
+
 def test_listings_without_suffix_are_read_back(spark, tmp_path):
     rows = spark.createDataFrame([("p", ""), ("p", "com")], "product_id string, suffix string")
     files.write_by_suffix(rows, f"{tmp_path}/l", "append")
-    assert {r.suffix for r in files.read_by_suffix(spark, f"{tmp_path}/l").collect()} == {"", "com"}
-    assert files.read_by_suffix(spark, f"{tmp_path}/none") is None
+    assert {r.suffix for r in files.read_by_suffix(spark, f"{tmp_path}/l", rows.schema).collect()} == {"", "com"}
+    assert files.read_by_suffix(spark, f"{tmp_path}/none", rows.schema) is None
 
 
 def test_cart_numbers_stay_as_written(spark):

@@ -1,30 +1,60 @@
-"""Streaming ingest of landed files: each file once, across restarts."""
+"""Streaming ingest of landed files: each line once, under one id, across landings and restarts."""
 from __future__ import annotations
 
+import os
 import tempfile
+from pathlib import Path
 
+from caratflow.plans.star import Star
 from caratflow.sources import files
 from caratflow.streaming import landed_events
 
+EVENT = '{"time_stamp": %d, "collection": "view_home_page", "ip": "1.2.3.4", "device_id": "d", "store_id": "1"}'
 
-def test_ingest_loads_each_file_once(spark):
-    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    landing = f"{d}/landing"
-
-    # made-up landed event lines, one good and one broken per file
-    def land(name: str, ts: int):
-        spark.createDataFrame([(f'{{"time_stamp": {ts}, "collection": "view_home_page", "ip": "1.2.3.4"}}',),
-                               ('{"time_stamp": ',)], "value string").coalesce(1).write.text(f"{landing}/{name}")
-    land("a", 1590000000)
-    q = landed_events.ingest_landed_events(spark, landing, f"{d}/table", f"{d}/checkpoint")
-    q.awaitTermination()
-    assert spark.read.parquet(f"{d}/table").count() == 1
-    land("b", 1590003600)
-    q = landed_events.ingest_landed_events(spark, landing, f"{d}/table", f"{d}/checkpoint")
-    q.awaitTermination()
-    rows = spark.read.parquet(f"{d}/table").collect()
-    assert sorted(r.time_stamp for r in rows) == [1590000000, 1590003600]
-    assert all(r.collection == "view_home_page" for r in rows)
+
+def ingest(spark, folder: str) -> dict[str, int]:
+    landed_events.ingest_landed_events(spark, f"{folder}/landing", f"{folder}/table", f"{folder}/checkpoint").awaitTermination()
+    return {r.event_id: r.time_stamp for r in landed_events.stored_events(spark, f"{folder}/table").collect()}
+
+
+def land(folder: str, name: str, lines: list[str], landed_at: int = 1_590_000_000) -> None:
+    file = Path(folder, "landing", name)
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_text("\n".join(lines) + "\n", encoding="utf-8")
+    os.utime(file, (landed_at, landed_at))
+
+
+def test_each_line_is_loaded_once_under_its_own_id(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # made-up landed lines, some of them broken
+    land(folder, "2020/a b+c.jsonl", [EVENT % 10, '{"time_stamp": ', EVENT % 12, EVENT % 12])
+    first = {"2020/a b+c.jsonl:0": 10, "2020/a b+c.jsonl:2": 12, "2020/a b+c.jsonl:3": 12}
+    assert ingest(spark, folder) == first
+    land(folder, "2020/a b+c.jsonl", [EVENT % 10, '{"time_stamp": ', EVENT % 12, EVENT % 12], 1_590_000_500)  # offered again
+    land(folder, "late.jsonl", ["", EVENT % 5])
+    assert ingest(spark, folder) == ingest(spark, folder) == first | {"late.jsonl:1": 5}
+    rejected = spark.read.parquet(f"{folder}/table/rejected").collect()
+    assert {(r.file_name, r.line_no, r.reason) for r in rejected} == {
+        ("2020/a b+c.jsonl", 1, "invalid_json"), ("late.jsonl", 0, "empty")}
+
+
+def test_lines_of_a_file_read_in_blocks_are_numbered_through(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    land(folder, "big.jsonl", [EVENT % i for i in range(3000)])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert ingest(spark, folder) == {f"big.jsonl:{i}": i for i in range(3000)}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_the_star_builds_from_the_stored_events(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    land(folder, "a.jsonl", [EVENT % 1_590_000_000])
+    ingest(spark, folder)
+    star = Star(spark, sf0001, events=landed_events.stored_events(spark, f"{folder}/table"))
+    assert [r.date_id for r in star.dim_date.collect()] == ["20200520"]
+    assert star.dim_customer.count() == 2 and star.fact.count() == 0
 
 
 def test_publish_view(spark):
