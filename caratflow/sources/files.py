@@ -112,7 +112,7 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def read_stored(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+def read_stored(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
     """The Parquet rows that earlier runs stored, or None when there was no run.
     Any other failure to read is raised, so a run never redoes stored work.
 
@@ -126,6 +126,14 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | None = None
         return None
 
 
+def newest_batch(spark: SparkSession, path: str) -> int:
+    """The highest number among the ``batch=<number>`` folders of a table, empty ones included."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    stored = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    return max(int(name.removeprefix("batch=")) for name in (f.getPath().getName() for f in stored)
+               if name.startswith("batch="))
+
+
 # Folder name for listings without a suffix; an empty partition value would be read as NULL.
 NO_SUFFIX = "-"
 
