@@ -39,6 +39,20 @@ def quoted_numbers(text: Column) -> Column:
     return F.regexp_replace(text, rf"\G({other})(-?[0-9][0-9.eE+-]*+)", '$1"$2"')
 
 
+def json_shape(text: Column) -> Column:
+    """JSON text with its values blanked: strings become ``""``, whole numbers 15, numbers with a
+    fraction 1.5 and those with only an exponent 1e5.  Member names, lists and nulls stay.
+
+    Texts of equal shape hold the same types at the same places.  Text that is no JSON stays invalid.
+    """
+    string = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+    before = rf'(?<before>[^"0-9-]*+(?:{string}[^"0-9-]*+)*+)'
+    number = r"-?(?:0|[1-9][0-9]*+)(?=(?<kind>[.eE]?))(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?![0-9.eE+-])"
+    numbers = F.regexp_replace(text, rf"(?s)\G{before}{number}", "${before}1${kind}5")
+    names = rf'(?<names>(?:[^"]*+{string}\s*+:)*+[^"]*+)'
+    return F.regexp_replace(numbers, rf"(?s)\G{names}{string}", '${names}""')
+
+
 def hold(df: DataFrame, name: str) -> DataFrame:
     """Re-emit a computed column through a one-element ``explode``.
 

@@ -16,7 +16,7 @@ from caratflow.functions.json_text import quoted_numbers
 from caratflow.functions.payloads import with_payload
 from caratflow.functions.urls import host_tails, url_host
 from caratflow.functions.json_values import variant_text
-from caratflow.sources.crawl_files import ALLOY_TYPE, STONE_TYPE, listing_fields
+from caratflow.sources.crawl_files import ALLOY_TYPE, STONE_TYPE, listing_fields, options_as_written
 
 # Event types that reveal product pages, and which ids and URL each gives.
 PRODUCT_PAGE_EVENTS = ["view_product_detail", "select_product_option", "select_product_option_quality",
@@ -180,21 +180,22 @@ def extract_product_payloads(log: DataFrame) -> DataFrame:
     return t.select("url", "attempt", *payload_columns(F.col("payload"), F.col("payload_text")))
 
 
-def option_group_columns(v: Column) -> list[Column]:
-    """stone, color and alloy lists from a payload's option groups: the
-    values of the last group of each name (NULL if none)."""
-    options = F.try_variant_get(v, "$.options", "array<variant>")
-    cols = []
-    for name, typ in OPTION_GROUPS.items():
-        mine = F.filter(options, lambda o: F.try_variant_get(o, "$.group", "string") == F.lit(name))
-        last = F.try_element_at(mine, F.lit(-1))
-        cols.append(F.when(F.size(mine) > 0, F.try_variant_get(last, "$.values", typ)).alias(name))
-    return cols
+def option_group_columns(v: Column, text: Column) -> list[Column]:
+    """stone, color and alloy lists from the option groups of a payload and its text: the
+    values of the last group of each name (NULL if none), numbers as written."""
+    def last_values(payload: Column, name: str) -> Column:
+        mine = F.filter(F.try_variant_get(payload, "$.options", "array<variant>"),
+                        lambda o: F.try_variant_get(o, "$.group", "string") == F.lit(name))
+        return F.try_variant_get(F.try_element_at(mine, F.lit(-1)), "$.values", "variant")
+
+    written = F.try_parse_json(quoted_numbers(text))
+    return [options_as_written(last_values(v, name), last_values(written, name), kind).alias(name)
+            for name, kind in OPTION_GROUPS.items()]
 
 
 def pivot_option_groups(log: DataFrame) -> DataFrame:
     t = with_payload(log.select("url", "attempt", "html")).filter("payload_valid")
-    return t.select("url", "attempt", *option_group_columns(F.col("payload")))
+    return t.select("url", "attempt", *option_group_columns(F.col("payload"), F.col("payload_text")))
 
 
 # ------------------------------------------------------------------ choosing listings
@@ -252,7 +253,7 @@ def crawl_product_listings(entries_out: DataFrame, stop_on_404: bool = True) ->
     c = first_successful(entries_out, stop_on_404)
     v = F.col("payload")
     cols = payload_columns(v, F.col("payload_text"))[1:]
-    return c.select("product_id", "suffix", "url", *cols, *option_group_columns(v))
+    return c.select("product_id", "suffix", "url", *cols, *option_group_columns(v, F.col("payload_text")))
 
 
 def nest_locales(listings: DataFrame) -> DataFrame:

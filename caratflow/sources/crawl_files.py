@@ -9,6 +9,8 @@ latest file wins, then the later document in that file.
 """
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,6 +91,18 @@ def member_json_text(doc_text: Column, suffix: Column, member: str) -> Column:
 NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
+def options_as_written(options: Column, written: Column, kind: str) -> Column:
+    """A list of option records as ``kind``, an array of structs of strings, with numbers taken
+    from ``written``, the same list with its numbers quoted."""
+    names = re.findall(r"(\w+):string", kind)
+
+    def record(plain: Column, quoted: Column) -> Column:
+        return F.when(plain.isNotNull(), F.struct(*(
+            F.when(quoted[n].rlike(NUMBER), quoted[n]).otherwise(plain[n]).alias(n) for n in names)))
+
+    return F.zip_with(F.try_variant_get(options, "$", kind), F.try_variant_get(written, "$", kind), record)
+
+
 def listing_fields(listing: Column, quoted_text: Column, renames: dict[str, str] | None = None) -> dict[str, Column]:
     """Typed listing columns read from a listing variant, by column name.
 
@@ -114,9 +128,9 @@ def listing_fields(listing: Column, quoted_text: Column, renames: dict[str, str]
     out["fixed_silver_weight"] = variant_double(member("fixed_silver_weight"))
     for f in ("media_image", "media_video"):
         out[f] = variant_text(member(f))
-    out["stone"] = F.try_variant_get(member("stone"), "$", STONE_TYPE)
-    out["color"] = F.try_variant_get(member("color"), "$", ALLOY_TYPE)
-    out["alloy"] = F.try_variant_get(member("alloy"), "$", ALLOY_TYPE)
+    quoted = F.try_parse_json(quoted_text)
+    for f, kind in (("stone", STONE_TYPE), ("color", ALLOY_TYPE), ("alloy", ALLOY_TYPE)):
+        out[f] = options_as_written(member(f), _member(quoted, source.get(f, f)), kind)
     return out
 
 

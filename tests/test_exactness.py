@@ -54,6 +54,34 @@ def test_census_tells_number_kinds_and_single_locales(spark):
     assert got == {("", "dict", 1), ("a", "int", 1), ("b", "list", 1), ("b[]", "float", 1), ("b[]", "dict", 1), ("b[].c", "int", 1)}
 
 
+def test_census_tells_number_kinds_by_their_text(spark):
+    apply_job_conf(spark)
+    rows = [('{"a": 12345678901234567890.0, "b 1:\\"2": [-0, 1e3, -1.5E+2, "7.5", "", true, null], "c": "x\\n: {"}',), ('{"a": ' + "9" * 40 + "}",),
+            ('{"a": 01}',), ('{"a": 1.}',), ('{"a": "x" "y"}',), ("[1]",), (None,)]
+    texts = spark.createDataFrame([*rows, rows[1]], "text string")
+    census = {(r.path, r.type): r.n for r in schema.field_type_census(texts).collect()}
+    name = 'b 1:"2'
+    assert census == {("a", "float"): 1, ("a", "int"): 2, (name, "list"): 1, (f"{name}[]", "int"): 1, (f"{name}[]", "float"): 2,
+                      (f"{name}[]", "str"): 2, (f"{name}[]", "bool"): 1, (f"{name}[]", "NoneType"): 1, ("c", "str"): 1}
+    tops = {(r.field, r.type): (r.n, r.children) for r in schema.top_level_shapes(texts).collect()}
+    assert tops == {("a", "float"): (1, []), ("a", "int"): (2, []), (name, "list"): (1, ["[list]"]), ("c", "str"): (1, [])}
+
+
+def test_option_values_stay_as_written(spark):
+    apply_job_conf(spark)
+    values = '[{"sku": 1.50, "option_id": 7, "stone_group": "2.0", "default_title": [1.0]}, {}]'
+    page = f'var react_data = {{"product_id": 5, "options": [{{"group": "stone", "values": {values}}}, {{"group": "color", "values": []}}]}};'
+    log = spark.createDataFrame([("u", 1, page)], "url string, attempt int, html string")
+    [row] = catalog.pivot_option_groups(log).collect()
+    first, second = row.stone
+    assert (first.sku, first.option_id, first.stone_group, set(second)) == ("1.50", "7", "2.0", {None})
+    assert row.color == [] and row.alloy is None
+    content = f'{{"product_id": "p", "com": {{"stone": {values}}}}}'
+    files_read = spark.createDataFrame([("f", content)], "file_name string, content string").withColumn("written_at", F.current_timestamp())
+    [listing] = crawl_files.load_product_files(files_read).collect()
+    assert listing.stone == row.stone
+
+
 def test_queries_see_replaced_input(spark, sf0001, tmp_path):
     for name in ("shop_events", "option_code_names"):
         spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
