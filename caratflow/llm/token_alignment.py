@@ -14,9 +14,10 @@ import json
 import re
 from array import array
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -77,92 +78,45 @@ class TokenizerPair:
                  for i, p in enumerate(map(model.id_to_piece, range(model.get_piece_size())))])
 
 
-class _Words(dict):
-    """Token ids of each word in both vocabularies, as bytes of 32-bit numbers; None if they spell another text."""
+def encode_words(words: Sequence[str], pair: TokenizerPair) -> list[tuple[bytes, bytes] | None]:
+    """Token ids of each word in both vocabularies, as bytes of 32-bit numbers; None if pieces spell another text.
 
-    def __init__(self, pair: TokenizerPair):
-        super().__init__()
-        self.pair = pair
-
-    def encode(self, word: str) -> tuple[list[int], list[int]] | None:
-        a, b = self.pair.first.encode_ordinary(word), self.pair.second.encode(word[1:])  # the model adds the first blank
-        first, second = self.pair.bytes_of
-        spelt = word.encode()
-        return (a, b) if spelt == b"".join([first[i] for i in a]) == b"".join([second[i] for i in b]) else None
-
-    def __missing__(self, word: str) -> tuple[bytes, bytes] | None:
-        ids = self.encode(word)
-        ids = ids and tuple(array("i", side).tobytes() for side in ids)
-        if len(self) >= MOST_CACHED:
-            self.clear()
-        if len(word) < 50:
-            self[word] = ids
-        return ids
-
-
-@dataclass
-class _Windows:
-    """Alignments of distinct windows, numbered in the order they were first seen."""
-
-    bytes_of: tuple[list[bytes], list[bytes]]
-    numbers: dict[tuple[bytes, bytes], int] = field(default_factory=dict)
-    groups: list[str] = field(default_factory=list)
-    n_groups: list[int] = field(default_factory=list)
-    links: list[list[int]] = field(default_factory=list)
-
-    def number(self, window: tuple[bytes, bytes]) -> int:
-        known = self.numbers.get(window)
-        if known is None:
-            known = self.numbers[window] = len(self.groups)
-            groups, links = self.align(*(array("i", ids).tolist() for ids in window))
-            self.groups.append(";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups))
-            self.n_groups.append(len(groups))
-            self.links.append(links)
-        return known
-
-    def align(self, a: list[int], b: list[int]) -> tuple[list[tuple[list[int], list[int]]], list[int]]:
-        """The smallest groups of tokens that end together, and every pair whose bytes overlap."""
-        first, second = self.bytes_of
-        groups, links = [([a[0]], [b[0]])], []
-        i = j = 0
-        a_end, b_end = len(first[a[0]]), len(second[b[0]])
-        while True:
-            links.append(a[i] * PAIR_BASE + b[j])
-            if a_end == b_end:
-                i, j = i + 1, j + 1
-                if i == len(a):
-                    return groups, links
-                groups.append(([a[i]], [b[j]]))
-                a_end, b_end = a_end + len(first[a[i]]), b_end + len(second[b[j]])
-            elif a_end < b_end:
-                i += 1
-                groups[-1][0].append(a[i])
-                a_end += len(first[a[i]])
-            else:
-                j += 1
-                groups[-1][1].append(b[j])
-                b_end += len(second[b[j]])
+    Byte-level tokens always spell their text."""
+    encode, piece = pair.first.encode_ordinary, pair.bytes_of[1].__getitem__
+    pieces = pair.second.encode([word[1:] for word in words], num_threads=1)  # the model adds the first blank
+    return [(array("i", encode(word)).tobytes(), array("i", ids).tobytes()) if b"".join(map(piece, ids)) == word.encode() else None
+            for word, ids in zip(words, pieces, strict=True)]
 
 
 class _Aligner:
-    """Splits texts into numbered windows."""
+    """Splits texts into windows, numbered in the order they are first seen, and aligns windows many at a time."""
 
     def __init__(self, pair: TokenizerPair):
-        self.words = _Words(pair)
-        self.bytes_of = pair.bytes_of
-        self.lengths = [np.array([len(token) for token in tokens]) for tokens in self.bytes_of]
-        self.spaced = [np.array([token[:1] == b" " for token in tokens]) for tokens in self.bytes_of]
-        self.windows = _Windows(self.bytes_of)
-
-    def tokens(self, text: str | None) -> tuple[np.ndarray, np.ndarray] | None:
-        """The ids of a whole text in both vocabularies, or None if there are none that spell it."""
-        if not text:
-            return None
-        words = [self.words[word] for word in _WORD.findall(" " + text)]
-        if None in words:
-            return None
-        a, b = zip(*words, strict=True)
-        return np.frombuffer(b"".join(a), np.int32), np.frombuffer(b"".join(b), np.int32)
+        self.pair = pair
+        self.words: dict[str, tuple[bytes, bytes] | None] = {}
+        self.long_words: list[str] = []
+        self.windows: dict[tuple[bytes, bytes], int] = {}
+        self.lengths = [np.array([len(token) for token in tokens]) for tokens in pair.bytes_of]
+        self.spaced = [np.array([token[:1] == b" " for token in tokens]) for tokens in pair.bytes_of]
+        self.written = [f"{i}{mark}" for i in range(max(map(len, pair.bytes_of))) for mark in ",|;"]
+        self.written_lengths = np.array([len(text) for text in self.written])
+
+    def tokens(self, texts: Sequence[str | None]) -> list[tuple[np.ndarray, np.ndarray] | None]:
+        """The ids of whole texts in both vocabularies, or None where there are none that spell the text."""
+        if len(self.words) > MOST_CACHED:
+            self.words.clear()
+        for word in self.long_words:
+            self.words.pop(word, None)
+        split = [_WORD.findall(" " + text) if text else [] for text in texts]
+        new = list(set(chain.from_iterable(split)) - self.words.keys())
+        self.words.update(zip(new, encode_words(new, self.pair), strict=True))
+        self.long_words = [word for word in new if len(word) >= 50]
+        found = []
+        for words in split:
+            ids = list(map(self.words.__getitem__, words))
+            found.append(tuple(np.frombuffer(b"".join(side), np.int32) for side in zip(*ids, strict=True))
+                         if ids and None not in ids else None)
+        return found
 
     def split(self, a: np.ndarray, b: np.ndarray) -> list[int]:
         """The window numbers of a text, from its token ids."""
@@ -171,11 +125,34 @@ class _Aligner:
         b_at = np.flatnonzero(np.append(self.spaced[1][b[1:]], True))
         _, i, j = np.intersect1d(a_ends[a_at], b_ends[b_at], assume_unique=True, return_indices=True)
         a_cuts, b_cuts = [0, *(4 * a_at[i] + 4).tolist()], [0, *(4 * b_at[j] + 4).tolist()]
-        a_ids, b_ids = a.tobytes(), b.tobytes()
-        number = self.windows.number
-        return [number((a_ids[p:q], b_ids[r:s]))
+        a_ids, b_ids, windows = a.tobytes(), b.tobytes(), self.windows
+        return [windows.setdefault((a_ids[p:q], b_ids[r:s]), len(windows))
                 for p, q, r, s in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:], strict=False)]
 
+    def align(self, windows: Sequence[tuple[bytes, bytes]]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """Align windows laid end to end.
+
+        Returns the groups of each window as text, their number, the number of its links, and the
+        linked pairs of ids of all windows in a row.  A group ends where tokens of both sides end.
+        Between two neighbouring ends of any tokens lies one link.
+        """
+        a, b = (np.frombuffer(b"".join(side), np.int32) for side in zip(*windows, strict=True))
+        a_until, b_until = (np.cumsum([len(side) // 4 for side in sides]) for sides in zip(*windows, strict=True))
+        a_ends, b_ends = self.lengths[0][a].cumsum(), self.lengths[1][b].cumsum()
+        window_ends = a_ends[a_until - 1]
+        ends = np.union1d(a_ends, b_ends)
+        links = a[np.searchsorted(a_ends, ends)].astype(np.int64) * PAIR_BASE + b[np.searchsorted(b_ends, ends)]
+        cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        n_groups, n_links = (np.diff(np.searchsorted(x, window_ends) + 1, prepend=0) for x in (cuts, ends))
+
+        a_group, b_group = np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)
+        tokens = np.empty(len(a) + len(b), np.int64)  # in the order they are written, each with the mark behind it
+        tokens[np.arange(len(a)) + np.searchsorted(b_group, a_group)] = 3 * a + (cuts[a_group] == a_ends)
+        tokens[np.arange(len(b)) + np.searchsorted(a_group, b_group, "right")] = 3 * b + 2 * (cuts[b_group] == b_ends)
+        text = "".join(map(self.written.__getitem__, tokens.tolist()))
+        until = self.written_lengths[tokens].cumsum()[a_until + b_until - 1].tolist()
+        return [text[p:q - 1] for p, q in zip([0, *until], until, strict=False)], n_groups, n_links, links
+
 
 def count_links(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
     """How often each pair of ids is linked in all texts: (pair, n).
@@ -191,22 +168,21 @@ def count_links(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
                 for text in piece.column("text").to_pylist():
                     words.update(_WORD.findall(" " + text))
                 if len(words) > MOST_CACHED:
-                    yield _table(words, "word", pa.string())
+                    yield _table(words)
                     words.clear()
-        yield _table(words, "word", pa.string())
+        yield _table(words)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _Aligner(pair)
-        pairs: Counter[int] = Counter()
         for batch in batches:
-            for word, n in zip(batch.column("word").to_pylist(), batch.column("n").to_pylist(), strict=True):
-                if ids := aligner.words.encode(word):
-                    for link in aligner.windows.align(*ids)[1]:
-                        pairs[link] += n
-            if len(pairs) > MOST_CACHED:
-                yield _table(pairs, "pair", pa.int64())
-                pairs.clear()
-        yield _table(pairs, "pair", pa.int64())
+            ids = encode_words(batch.column("word").to_pylist(), pair)
+            spelt = [k for k, word in enumerate(ids) if word]
+            if spelt:
+                *_, n_links, links = aligner.align([ids[k] for k in spelt])
+                pairs, at = np.unique(links, return_inverse=True)
+                counts = np.zeros(len(pairs), np.int64)
+                np.add.at(counts, at, np.repeat(batch.column("n").to_numpy()[spelt], n_links))
+                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=["pair", "n"])
 
     total = F.sum("n").alias("n")
     texts = docs.select(F.col("text").cast("string").alias("text")).filter("text <> '' and not contains(text, '\u2581')")
@@ -214,8 +190,8 @@ def count_links(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
     return words.mapInArrow(align, "pair long, n long").groupBy("pair").agg(total)
 
 
-def _table(counts: Counter, name: str, kind: pa.DataType) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(counts.keys(), kind), pa.array(counts.values(), pa.int64())], names=[name, "n"])
+def _table(counts: Counter) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
 
 
 def align_tokens(docs: DataFrame, pair: TokenizerPair, keep: tuple[str, ...] = ("*",), hashed: bool = False) -> DataFrame:
@@ -243,7 +219,7 @@ def align_tokens(docs: DataFrame, pair: TokenizerPair, keep: tuple[str, ...] = (
     spread = spark.sparkContext.broadcast(_most_frequent(counts))
 
     (map_texts(docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*keep).alias("kept"), "text"),
-               lambda: _rater(pair, *spread.value, hashed),
+               lambda: _Rater(pair, *spread.value, hashed).rate,
                "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string, rare array<long>",
                keep=("number", "kept")).write.parquet(f"{folder}/documents"))
     found = spark.read.parquet(f"{folder}/documents").withColumn("number", F.col("row.number"))
@@ -270,42 +246,51 @@ def _most_frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return tuple(table.column(c).to_numpy() for c in ("pair", "n", "best"))
 
 
-def _rater(pair: TokenizerPair, pairs: np.ndarray, counts: np.ndarray, best: np.ndarray, hashed: bool):
-    from hashlib import sha256
-    aligner = _Aligner(pair)
-    rated: list[tuple[int, int, int, int]] = []  # of each window: groups, links, best links and sum of counts
-    unknown: dict[int, list[int]] = {}  # links of a window whose pairs are not at hand
-
-    def rate_new() -> None:
-        links = aligner.windows.links[len(rated):]
-        flat = np.array([p for some in links for p in some], np.int64)
-        at = np.minimum(np.searchsorted(pairs, flat), max(len(pairs) - 1, 0))
-        known = pairs[at] == flat if len(pairs) else np.zeros(len(flat), bool)
-        n, top = (np.where(known, x[at], 0) if len(pairs) else np.zeros(len(flat), np.int64) for x in (counts, best))
-        first = np.cumsum([0, *map(len, links)])
-        for k in np.unique(np.searchsorted(first, np.flatnonzero(~known), "right") - 1).tolist():
-            unknown[len(rated) + k] = flat[first[k]:first[k + 1]][~known[first[k]:first[k + 1]]].tolist()
-        sums = [np.add.reduceat(x.astype(np.int64), first[:-1]).tolist() for x in (top, n)]
-        rated.extend(zip(aligner.windows.n_groups[len(rated):], map(len, links), *sums, strict=True))
-
-    def look(texts: pa.Array) -> list:
-        rows = []
-        for text in texts.to_pylist():
-            tokens = aligner.tokens(text)
-            if not tokens:
-                rows.append((0, 0, 0, 0, 0, 0, "", []))
-                continue
-            if len(aligner.windows.links) > MOST_CACHED:
-                aligner.windows = _Windows(aligner.bytes_of)
-                rated.clear()
-                unknown.clear()
-            windows = aligner.split(*tokens)
-            if len(rated) < len(aligner.windows.links):
-                rate_new()
-            groups = ";".join([aligner.windows.groups[w] for w in windows])
-            rare = [p for w in windows if w in unknown for p in unknown[w]] if unknown else []
-            rows.append((*map(len, tokens), *map(sum, zip(*[rated[w] for w in windows], strict=True)),
-                         sha256(groups.encode()).hexdigest() if hashed else groups, rare))
-        return [list(column) for column in zip(*rows, strict=True)] if rows else [[] for _ in range(8)]
-
-    return look
+class _Rater:
+    """Rates the windows of texts by the counts of their links."""
+
+    def __init__(self, pair: TokenizerPair, pairs: np.ndarray, counts: np.ndarray, best: np.ndarray, hashed: bool):
+        self.aligner = _Aligner(pair)
+        self.pairs, self.counts, self.best, self.hashed = pairs, counts, best, hashed
+        self.forget()
+
+    def forget(self) -> None:
+        self.aligner.windows.clear()
+        self.groups: list[str] = []
+        self.rated = np.zeros((0, 4), np.int64)  # of each window: groups, links, best links and sum of counts
+        self.unknown: dict[int, list[int]] = {}  # links of a window whose pairs are not at hand
+
+    def rate_new(self) -> None:
+        """Align and rate the windows that were seen since the last call."""
+        new = list(islice(self.aligner.windows, len(self.groups), None))
+        if not new:
+            return
+        groups, n_groups, n_links, links = self.aligner.align(new)
+        at = np.searchsorted(self.pairs, links)
+        known = at < len(self.pairs)
+        known[known] = self.pairs[at[known]] == links[known]
+        until = n_links.cumsum()
+        sums = []
+        for figures in (self.best, self.counts):
+            of_links = np.zeros(len(links), np.int64)
+            of_links[known] = figures[at[known]]
+            sums.append(np.add.reduceat(of_links, until - n_links))
+        for link in np.flatnonzero(~known).tolist():
+            window = len(self.groups) + int(np.searchsorted(until, link, "right"))
+            self.unknown.setdefault(window, []).append(int(links[link]))
+        self.groups.extend(groups)
+        self.rated = np.concatenate([self.rated, np.column_stack([n_groups, n_links, *sums])])
+
+    def rate(self, texts: pa.Array) -> list:
+        from hashlib import sha256
+        if len(self.groups) > MOST_CACHED:
+            self.forget()
+        tokens = self.aligner.tokens(texts.to_pylist())
+        windows = [self.aligner.split(*ids) if ids else [] for ids in tokens]
+        self.rate_new()
+        totals = np.array([self.rated[some].sum(0) if some else [0] * 4 for some in windows], np.int64).reshape(-1, 4)
+        groups = [";".join(map(self.groups.__getitem__, some)) for some in windows]
+        if self.hashed:
+            groups = [text and sha256(text.encode()).hexdigest() for text in groups]
+        rare = [[p for w in some if w in self.unknown for p in self.unknown[w]] if self.unknown else [] for some in windows]
+        return [*([len(ids[side]) if ids else 0 for ids in tokens] for side in (0, 1)), *totals.T, groups, rare]

@@ -73,5 +73,5 @@ ALIGNER = _Aligner(PAIR)
 @settings(max_examples=300, deadline=None)
 @given(st.text(st.sampled_from("ab' \n\té1. 　\x1c東s"), min_size=1, max_size=30))
 def test_words_encode_as_in_their_text(text):
-    a, b = ALIGNER.tokens(text)
+    [(a, b)] = ALIGNER.tokens([text])
     assert (a.tolist(), b.tolist()) == library_tokens(text)
