@@ -247,6 +247,20 @@ def route_fetch_errors(entries_out: DataFrame) -> DataFrame:
     return by_kind.unionByName(not_found).distinct()
 
 
+def crawl_fetch_summary(entries: DataFrame, entries_out: DataFrame) -> DataFrame:
+    """Per locale suffix of the worklist: products with a fetched URL, listings obtained and
+    failures by bucket.  A suffix that was not fetched yet has zeros."""
+    def counted(rows: DataFrame, what: Column) -> DataFrame:
+        return rows.select("suffix", what.alias("what"))
+
+    rows = (counted(entries, F.lit(None).cast("string")).distinct()
+            .unionByName(counted(entries_out.select("suffix", "product_id").distinct(), F.lit("products")))
+            .unionByName(counted(first_successful_listing(entries_out), F.lit("listings")))
+            .unionByName(counted(route_fetch_errors(entries_out), F.concat(F.lit("failed_"), "bucket"))))
+    names = ["products", "listings", *(f"failed_{bucket}" for bucket in ("403", "404", "429", "retries", "other"))]
+    return rows.groupBy("suffix").agg(*(F.count_if(F.coalesce(F.col("what") == n, F.lit(False))).alias(n) for n in names))
+
+
 def crawl_product_listings(entries_out: DataFrame, stop_on_404: bool = True) -> DataFrame:
     """One listing per (product, suffix) with a chosen URL, read from that
     URL's deciding attempt.  product_id and suffix come from the worklist."""

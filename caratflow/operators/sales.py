@@ -12,6 +12,8 @@ knows their size, and others are joined by their own keys.
 """
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,6 +76,25 @@ def earliest_checkouts(lines: DataFrame) -> DataFrame:
             .select(*LINE_COLUMNS))
 
 
+def reconcile_sales_load(lines: DataFrame, fact: DataFrame) -> DataFrame:
+    """What became of every checkout line: (event_id, position, outcome, sale_id).
+
+    ``outcome`` is ``no_order`` (no order id, or one that is not a number), ``no_product``,
+    ``no_address``, ``replay`` (its sale has an earlier line), ``unpriced`` (its sale is not
+    in ``fact``) or ``sold``; the first that applies.  Only sold lines have a sale_id.
+    The lines join one narrow row per sale, so a sale replayed very often is split.
+    """
+    lines = lines.select("event_id", "position", "time_stamp", "product_id", "ip_address",
+                         normalize_order_id("order_id").alias("order_id"))
+    loaded = (lines.dropna(subset=SALE_KEY).groupBy(*SALE_KEY).agg(F.min("time_stamp").alias("first"))
+              .join(fact.select(*SALE_KEY, "sale_id"), SALE_KEY, "left"))
+    outcome = (F.when(F.col("order_id").isNull(), "no_order").when(F.col("product_id").isNull(), "no_product")
+               .when(F.col("ip_address").isNull(), "no_address").when(F.col("time_stamp") > F.col("first"), "replay")
+               .when(F.col("sale_id").isNull(), "unpriced").otherwise("sold"))
+    return lines.join(loaded, SALE_KEY, "left").select(
+        "event_id", "position", outcome.alias("outcome"), F.when(outcome == "sold", F.col("sale_id")).alias("sale_id"))
+
+
 def order_quantities(earliest: DataFrame) -> DataFrame:
     """Quantity per sale, summed over its lines before any option fan-out."""
     return earliest.groupBy(*SALE_KEY).agg(F.sum("amount").alias("quantity"))
@@ -138,6 +159,22 @@ def listing_option_keys(picked: DataFrame, dim_color: DataFrame, dim_metal: Data
                  best("alloy", "_m_id").alias("metal_from_alloy")))
 
 
+def checkout_options(earliest: DataFrame, picked: DataFrame) -> DataFrame:
+    """Every option element of the lines, with ``matched``: whether the product's picked
+    listing offers its option and value ids in any list.  A missing id matches nothing."""
+    offered = reduce(DataFrame.unionByName, (
+        picked.select(F.col("product_id").alias("_product"), F.explode(kind).alias("e"))
+        .select("_product", F.col("e.option_id").alias("_option"), F.col("e.option_type_id").alias("_value"))
+        for kind in ("stone", "color", "alloy"))).distinct()
+    elements = earliest.select("event_id", "position", "order_id", "product_id",
+                               F.posexplode("option").alias("at", "o")).select(
+        "event_id", "position", (F.col("at") + 1).alias("option_position"), "order_id", "product_id",
+        "o.option_label", "o.option_id", "o.value_label", "o.value_id")
+    same = ((F.col("product_id").cast("string") == F.col("_product")) & (F.col("option_id").cast("string") == F.col("_option"))
+            & (F.col("value_id").cast("string") == F.col("_value")))
+    return elements.join(offered, same, "left").select(*elements.columns, F.col("_product").isNotNull().alias("matched"))
+
+
 def _line_option_candidates(earliest: DataFrame, picked: DataFrame, dim_color: DataFrame,
                             dim_metal: DataFrame, dim_stone: DataFrame) -> DataFrame:
     """Earliest lines with one row per option element (or one row with no

@@ -91,3 +91,20 @@ def _at_once(events: DataFrame, product: str, name: str) -> DataFrame:
     return (events.filter((F.col(product) != "") & F.col("device_id").isNotNull() & F.col("time_stamp").isNotNull())
             .select("event_id", "device_id", product, F.col("time_stamp").alias(f"{name}_at")).distinct()
             .groupBy("device_id", product, f"{name}_at").agg(F.count(F.lit(1)).alias(name)))
+
+
+def customer_value(fact: DataFrame, identities: DataFrame) -> DataFrame:
+    """What each shopper has bought over all of their devices.
+
+    ``identities`` maps each device to its shopper, as customer_identity_components returns
+    them.  One row per shopper with a sale; amounts are added as exact cents, and a sum
+    without any value is NULL.
+    """
+    sold = fact.select(F.col("customer_id").alias("device_id"), "order_id", "quantity", "date_id",
+                       F.col("total_in_usd").cast("decimal(28,2)").alias("usd"))
+    # orders first: a shopper with very many of them is added up in many tasks
+    orders = sold.join(identities, "device_id").groupBy("identity_id", "component_size", "order_id").agg(
+        F.sum("quantity").alias("quantity"), F.sum("usd").alias("usd"), F.min("date_id").alias("first"), F.max("date_id").alias("last"))
+    return orders.groupBy("identity_id", F.col("component_size").alias("devices")).agg(
+        F.count("order_id").alias("orders"), F.sum("quantity").alias("quantity"), F.sum("usd").cast("double").alias("revenue"),
+        F.min("first").alias("first_date"), F.max("last").alias("last_date"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from caratflow.operators import catalog, dimensions, geo, marts, profile, quality, sales, schema
 from caratflow.plans.crawl import Crawl, run_product_crawl
 from caratflow.plans.star import Star, as_of_column
-from caratflow.session import apply_job_conf
+from caratflow.session import apply_job_conf, new_run_dir
 from caratflow.sources import crawl_files, event_lines, files
 from caratflow.sources.tables import ShopTables
 
@@ -82,6 +82,34 @@ def check_published_star(spark: SparkSession, out_dir: str, database: str = "sho
     return report
 
 
+def reconcile_sales_load(spark: SparkSession, data_dir: str, out_dir: str, database: str = "shop_star") -> DataFrame:
+    """Account for every checkout line in the published fact as it is stored.
+
+    Publishes ``sales_reconciliation``, one row per line, and writes the number of lines
+    per outcome as a CSV report.
+    """
+    lines = sales.reconcile_sales_load(Star(spark, data_dir).checkout_lines, spark.table(f"{database}.fact_sales"))
+    found = replace_published_table(spark, lines, f"{database}.sales_reconciliation", out_dir)
+    files.write_csv_report(found.groupBy("outcome").agg(F.count(F.lit(1)).alias("lines")), f"{out_dir}/sales_outcomes")
+    return found
+
+
+def sale_option_rejects(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Option elements of sold lines that match no option of the product's listing.
+
+    Writes them, and a CSV report of the number of all elements and the unmatched share.
+    """
+    s = Star(spark, data_dir)
+    found = sales.checkout_options(s.earliest, s.picked)
+    found.write.mode("overwrite").partitionBy("matched").parquet(f"{out_dir}/checkout_options")
+    found = spark.read.schema(found.schema).parquet(f"{out_dir}/checkout_options")
+    unmatched = F.count_if(~F.col("matched"))
+    files.write_csv_report(found.agg(F.count(F.lit(1)).alias("elements"), unmatched.alias("unmatched"),
+                                     F.try_divide(unmatched, F.count(F.lit(1))).alias("unmatched_share")),
+                           f"{out_dir}/option_match")
+    return found.filter("not matched").drop("matched")
+
+
 def load_landed_sales(spark: SparkSession, data_dir: str, out_dir: str, database: str = "shop_star",
                       as_of: _dt.datetime | None = None) -> DataFrame:
     """Load newly landed event lines and merge their sales into the published star.
@@ -208,6 +236,21 @@ def crawl_coverage(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     return counts.asDict()
 
 
+def crawl_fetch_summary(spark: SparkSession, data_dir: str, out_dir: str, run_at: _dt.datetime | None = None) -> DataFrame:
+    """Summarise the recorded crawl per locale suffix and return this run's rows.
+
+    Every run is kept under ``out_dir/summaries`` with its time (now by default), so that
+    runs can be compared.
+    """
+    c = Crawl(spark, data_dir)
+    outcomes = new_run_dir(spark, "fetch-outcomes")  # several counts need them, and pages are costly to judge
+    catalog.classify_fetches(c.tables.fetch_log).write.parquet(outcomes)
+    summary = catalog.crawl_fetch_summary(c.entries, catalog.worklist_outcomes(c.entries, spark.read.parquet(outcomes)))
+    run = f"{(run_at or _dt.datetime.now(_dt.timezone.utc)).astimezone(_dt.timezone.utc):%Y%m%dT%H%M%S%f}"
+    summary.write.mode("overwrite").parquet(f"{out_dir}/summaries/run={run}")
+    return spark.read.schema(summary.schema).parquet(f"{out_dir}/summaries/run={run}")
+
+
 def profile_product_documents(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     apply_job_conf(spark)
     docs = crawl_files.crawl_documents(ShopTables(spark, data_dir).crawl_files)
@@ -234,6 +277,28 @@ def discover_event_schema(spark: SparkSession, data_dir: str, out_dir: str) -> D
     return spark.read.json(f"{out_dir}/schema").select("path", "type", "mode")
 
 
+def event_schema_history(lines: DataFrame, out_dir: str) -> DataFrame:
+    """When each field of the landed lines appeared or changed its type or mode, file by file.
+
+    Only files that no earlier run has read are parsed.  What they add is kept under
+    ``out_dir``: the first file of each type at each path, then the names of the files,
+    so a run that fails in between is repeated without harm.  A file lands whole.
+    """
+    spark = lines.sparkSession
+    apply_job_conf(spark)
+    landed = lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+    known = files.read_stored(spark, f"{out_dir}/files", landed.schema)
+    if known is not None:
+        landed = landed.join(known.select("file_name"), "file_name", "left_anti")
+    batch = new_run_dir(spark, "landed-files")
+    landed.write.parquet(batch)
+    landed = spark.read.schema(landed.schema).parquet(batch)
+    good = event_lines.good_lines(lines).select("file_name", "line").join(landed, "file_name")
+    schema.first_seen_types(good).write.mode("append").parquet(f"{out_dir}/first_seen")
+    landed.write.mode("append").parquet(f"{out_dir}/files")
+    return schema.schema_history(spark.read.schema(schema.FIRST_SEEN_SCHEMA).parquet(f"{out_dir}/first_seen"))
+
+
 def export_events_jsonl(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Export every behaviour event (repeats included) as JSON lines without
     the storage id; return the written lines."""

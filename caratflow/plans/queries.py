@@ -17,7 +17,7 @@ from caratflow.plans import jobs
 from caratflow.plans.crawl import Crawl
 from caratflow.plans.star import Star
 from caratflow.session import apply_job_conf, new_run_dir
-from caratflow.sources import crawl_files, event_lines
+from caratflow.sources import crawl_files, event_lines, files
 from caratflow.sources.tables import ShopTables
 
 
@@ -209,6 +209,16 @@ def nest_locales(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.nest_locales(Crawl(spark, data_dir).listings)
 
 
+def crawl_fetch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products worked, listings obtained and failures per locale suffix, kept in a fresh folder."""
+    return jobs.crawl_fetch_summary(spark, data_dir, new_run_dir(spark, "crawl-summary"))
+
+
+def skipped_crawl_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl files that the product load skips, each with a reason."""
+    return crawl_files.skipped_files(Crawl(spark, data_dir).tables.crawl_files)
+
+
 def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Crawl(spark, data_dir)
     return catalog.crawl_coverage(c.worklist, c.stored_listings)
@@ -257,6 +267,11 @@ def discover_event_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema.resolve_schema(field_type_census(spark, data_dir))
 
 
+def event_schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each field of the landed lines appeared or changed its type or mode."""
+    return jobs.event_schema_history(ShopTables(spark, data_dir).event_lines, new_run_dir(spark, "schema-history"))
+
+
 def _crawl_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_job_conf(spark)
     return crawl_files.crawl_documents(ShopTables(spark, data_dir).crawl_files)
@@ -425,6 +440,11 @@ def recommendation_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     return shopping.recommendation_followups(ShopTables(spark, data_dir).shop_events)
 
 
+def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each shopper has bought over all of their devices."""
+    return shopping.customer_value(Star(spark, data_dir).fact, customer_identity_components(spark, data_dir))
+
+
 # ----------------------------------------------------------------- graphs and models
 
 def customer_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -488,3 +508,15 @@ def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_crawled_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension with the listings of a new crawl, published into a fresh folder."""
     return jobs.publish_crawled_products(spark, data_dir, new_run_dir(spark, "crawled-products"), "caratflow_crawled")
+
+
+def reconcile_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the fact, then account for every checkout line in it as it is stored."""
+    out, database = new_run_dir(spark, "reconciled-sales"), "caratflow_reconciled"
+    files.publish_table(files.with_month(Star(spark, data_dir).fact), f"{database}.fact_sales", out, ["year_month"])
+    return jobs.reconcile_sales_load(spark, data_dir, out, database)
+
+
+def sale_option_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Option elements of sold lines that match no listed option, written into a fresh folder."""
+    return jobs.sale_option_rejects(spark, data_dir, new_run_dir(spark, "sale-options"))

@@ -43,9 +43,12 @@ def parsed_files(files: DataFrame) -> DataFrame:
 
 
 def skipped_files(files: DataFrame) -> DataFrame:
-    """Files whose content is not JSON, with a reason."""
-    return (parsed_files(files).filter(F.col("doc_root").isNull())
-            .select("file_name", F.lit("content is not valid JSON").alias("reason")))
+    """Files that hold no product documents, with the reason: ``empty`` (nothing but white
+    space), ``not_documents`` (JSON, but neither an object nor an array) or ``invalid_json``."""
+    root = F.col("doc_root")
+    reason = (F.when(F.coalesce("content", F.lit("")).rlike(r"^[ \t\n\r]*\z"), "empty")
+              .when(root.isNotNull(), "not_documents").otherwise("invalid_json"))
+    return parsed_files(files).filter(~(is_object(root) | is_array(root))).select("file_name", reason.alias("reason"))
 
 
 def crawl_documents(files: DataFrame) -> DataFrame:
