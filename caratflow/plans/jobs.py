@@ -41,28 +41,38 @@ def publish_star_schema(spark: SparkSession, data_dir: str, out_dir: str, databa
     that the published fact already holds, as in :func:`merge_fact_sales`.
     Returns the published fact (without its partition column).
     """
-    s = Star(spark, data_dir, events, as_of)
+    dims, fact = publish_dimensions_and_fact(Star(spark, data_dir, events, as_of), out_dir, database, merge)
+    for name, mart in {
+            "revenue_analysis": marts.revenue_analysis(fact, dims["dim_date"], dims["dim_store"], dims["dim_location"]),
+            "product_performance": marts.product_performance(fact, dims["dim_product"], dims["dim_color"], dims["dim_metal"],
+                                                             dims["dim_stone"])}.items():
+        files.publish_table(mart, f"{database}.{name}", out_dir)
+    check_published_star(spark, out_dir, database, fail_on_check)
+    return fact
+
+
+def publish_dimensions_and_fact(s: Star, out_dir: str, database: str, merge: bool = False) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Publish the star without its marts; return the published dimensions by name, and the fact.
 
+    Page options, listings and earliest checkouts are stored once, and all tables that need them read them there.
+    """
     def pub(df: DataFrame, table: str, partition_by=None) -> DataFrame:
         files.publish_table(df, f"{database}.{table}", out_dir, partition_by)
-        return spark.table(f"{database}.{table}")
+        return s.spark.table(f"{database}.{table}")
 
-    dims = {name: pub(df, name) for name, df in s.dimensions().items() if name != "dim_location"}
+    color, metal, stone = s.kept_options
+    plans = {"dim_date": s.dim_date, "dim_customer": s.dim_customer, "dim_store": s.dim_store, "dim_color": color,
+             "dim_metal": metal, "dim_product": dimensions.dim_product(s.kept_picked), "dim_stone": stone}
+    dims = {name: pub(df, name) for name, df in plans.items()}
     pub(sales.checkout_rejects(s.checkout_lines), "checkout_rejects")
     bridge = pub(s.bridge, "ip_location_bridge")
     dims["dim_location"] = pub(dimensions.dim_location(bridge), "dim_location")
     staged = sales.staged_sales(s.kept_earliest, s.kept_picked, dims["dim_color"], dims["dim_metal"],
                                 dims["dim_stone"], s.rates)
     fact = sales.fact_sales(staged, bridge, s.as_of)
-    if merge and spark.catalog.tableExists(f"{database}.fact_sales"):
-        fact = sales.merge_fact_sales(spark.table(f"{database}.fact_sales"), fact, s.as_of)
-    fact = pub(files.with_month(fact), "fact_sales", ["year_month"]).select(*sales.FACT_COLUMNS)
-    pub(marts.revenue_analysis(fact, dims["dim_date"], dims["dim_store"], dims["dim_location"]),
-        "revenue_analysis")
-    pub(marts.product_performance(fact, dims["dim_product"], dims["dim_color"], dims["dim_metal"],
-                                  dims["dim_stone"]), "product_performance")
-    check_published_star(spark, out_dir, database, fail_on_check)
-    return fact
+    if merge and s.spark.catalog.tableExists(f"{database}.fact_sales"):
+        fact = sales.merge_fact_sales(s.spark.table(f"{database}.fact_sales"), fact, s.as_of)
+    return dims, pub(files.with_month(fact), "fact_sales", ["year_month"]).select(*sales.FACT_COLUMNS)
 
 
 def check_published_star(spark: SparkSession, out_dir: str, database: str = "shop_star",

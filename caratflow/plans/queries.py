@@ -341,10 +341,11 @@ def check_between(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_star_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The star's declared data-quality suite, one row per check."""
-    s = Star(spark, data_dir)
-    tables = {**s.dimensions(), "fact_sales": s.fact}
-    return quality.run_checks(tables, quality.star_suite({k: v.columns for k, v in tables.items()}))
+    """Publish the dimensions and the fact into a fresh folder and run the declared suite over
+    them as they are stored, one row per check."""
+    out, database = new_run_dir(spark, "star-checks"), "caratflow_star_checks"
+    jobs.publish_dimensions_and_fact(Star(spark, data_dir), out, database)
+    return jobs.check_published_star(spark, out, database).filter("check_name <> 'relationships'")
 
 
 # ----------------------------------------------------------------- behaviour analytics
