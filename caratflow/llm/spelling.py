@@ -8,6 +8,10 @@ into the longest grams that the dictionary has.
 
 For each word we count how many of its grams a single edit can change at most.
 It then suffices to look into that many of its rarest lists and one more.
+
+Stored words take little room, but many times as much once they are read and cut
+into grams.  By the size of its files Spark would send such a table whole to every
+executor, through the driver's memory, so joins of words ask for a merge join.
 """
 from __future__ import annotations
 
@@ -113,14 +117,14 @@ def group_spellings(runs: DataFrame, least_length: int = 5, least_count: int = 3
     words = spark.read.parquet(f"{folder}/words")
     near = near_words(words)
     best = F.min(F.struct((-F.col("near_n")).alias("minus"), F.col("near").alias("form")))
-    (words.join(near.groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best.alias("best")), "word", "left")
+    (words.join(near.groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best.alias("best")).hint("merge"), "word", "left")
      .withColumn("followed", F.coalesce(-F.col("best.minus") >= ratio * F.col("n"), F.lit(False)))
      .select("word", F.when(F.col("followed"), F.col("best.form")).alias("form"), "n",
              F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(F.col("followed"), -F.col("best.minus")).alias("form_n"))
      .write.parquet(f"{folder}/forms"))
     forms = spark.read.parquet(f"{folder}/forms")
     roots = _ends(forms.filter("form is not null").select("word", F.col("form").alias("root")), folder)
-    return forms.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"),
+    return forms.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"),
                                                     "n", "n_near", "form_n")
 
 
@@ -130,7 +134,7 @@ def _ends(steps: DataFrame, folder: str) -> DataFrame:
     spark, number = steps.sparkSession, 0
     while True:
         further = steps.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        (steps.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"),
+        (steps.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"),
                                                     F.col("next").isNotNull().alias("moved"))
          .write.parquet(f"{folder}/roots-{number}"))
         done = spark.read.parquet(f"{folder}/roots-{number}")
@@ -198,7 +202,7 @@ def _meet(looked_up: DataFrame) -> DataFrame:
     left = entries.select("gram", "word", "n", "letters", F.explode(F.array(size, size + 1)).alias("size"))
     right = entries.select("gram", F.col("word").alias("near"), F.col("n").alias("near_n"),
                            F.col("letters").alias("near_letters"), size.alias("size"))
-    met = left.join(right, ["gram", "size"]).filter(
+    met = left.join(right.hint("merge"), ["gram", "size"]).filter(
         (F.bit_count(F.col("letters").bitwiseXOR(F.col("near_letters"))) <= 2)
         & ((F.char_length("word") < F.col("size")) | (F.col("word") < F.col("near"))))
     return met.filter(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n")

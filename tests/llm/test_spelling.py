@@ -2,12 +2,14 @@
 from __future__ import annotations
 
 import random
+import tempfile
 from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from caratflow.llm.spelling import FIRST, LAST, LONGEST, SHORTEST, GramDictionary, group_spellings, word_runs
+from caratflow.llm.spelling import FIRST, LAST, LONGEST, SHORTEST, GramDictionary, group_spellings, near_words, word_runs
 
 
 def near(a: str, b: str) -> bool:
@@ -45,6 +47,17 @@ def test_no_words(spark):
     assert group_spellings(spark.createDataFrame([], "word string")).count() == 0
 
 
+def test_words_are_never_sent_whole_to_every_executor(spark, capsys):
+    """Small files may hold more words than the driver has memory for."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([("abcde", 9), ("abcdf", 3)], "word string, n long").write.parquet(f"{folder}/words")
+    words = spark.read.parquet(f"{folder}/words")
+    for rows in (near_words(words), group_spellings(words.withColumn("word", F.explode(F.array_repeat("word", 3))))):
+        rows.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_words_are_runs_of_latin_letters(spark):
     docs = spark.createDataFrame([(1, "Été ÉTÉ, don'tΔx_Ab9"), (2, None), (3, "")], "doc_id long, text string")
     assert [r.word for r in word_runs(docs).collect()] == ["Été", "ÉtÉ", "don", "t", "x", "ab"]
