@@ -4,6 +4,8 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -67,6 +69,17 @@ def test_no_rows(spark):
     assert align_tokens(spark.createDataFrame([], "text string"), PAIR).count() == 0
 
 
+def test_known_words_are_not_encoded_again(monkeypatch):
+    encoded = []
+    encode = token_alignment.encode_words
+    monkeypatch.setattr(token_alignment, "encode_words", lambda words, pair: encoded.extend(words) or encode(words, pair))
+    none = np.zeros(0, np.int64)
+    rater = token_alignment._Rater(PAIR, none, none, none, False)
+    first, again = (rater.rate(pa.array(["one, two\n three one,", None, "two\n"])) for _ in range(2))
+    assert sorted(encoded) == [" one,", " three", " two\n"]
+    assert [list(map(str, column)) for column in first] == [list(map(str, column)) for column in again]
+
+
 ALIGNER = _Aligner(PAIR)
 
 
