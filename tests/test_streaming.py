@@ -48,6 +48,19 @@ def test_lines_of_a_file_read_in_blocks_are_numbered_through(spark):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_lines_are_numbered_in_the_tasks_that_read_them(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = spark.createDataFrame([("file:/in/a", 0, None, "{}")], "path string, block long, landed_at timestamp, line string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")  # as if the lines were too many to send around
+    try:
+        numbered = landed_events.number_lines(lines, "/in", f"{folder}/staged")
+        assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()
+        assert [tuple(r) for r in numbered.collect()] == [("a", 0, None, "{}")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_the_star_builds_from_the_stored_events(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     land(folder, "a.jsonl", [EVENT % 1_590_000_000])
