op8_language_id: number letter triples by hashing instead of sorting them

Symptom: Telling the language of documents took 713 CPU seconds per GB, nearly all in Python.
Evidence: A profile showed over half of the time in two sorts of all letter triples of each group of texts.
Fix: Distinct triples are numbered with Arrow's dictionary encoding, and only their few block numbers are sorted (a radix sort); letter vectors are rotated together. Languages and scores stay the same; a new test compares the vectors with plain sums, also for null, empty and letterless texts.
Effect: at 0.6 GB of input CPU 550 -> 350 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4140 -> 2095 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 57 -> 29 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 262 -> 186 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -55,19 +55,25 @@ def _bind(triples: np.ndarray) -> np.ndarray:
     bound = None
     for place in range(3):
         codes, which = np.unique(triples >> (2 - place) * _BITS & mask, return_inverse=True)
-        turned = np.stack([np.roll(_letter(int(c)), 2 - place) for c in codes])[which]
+        turned = np.roll(np.stack([_letter(int(c)) for c in codes]), 2 - place, axis=1)[which]
         bound = turned if bound is None else bound * turned
     return bound.astype(np.float32)
 
 
 def _bundle(groups: np.ndarray, triples: np.ndarray, n_groups: int) -> np.ndarray:
-    """Sum the triples' vectors within each group."""
-    distinct, which = np.unique(triples, return_inverse=True)
+    """Sum the triples' vectors within each group.
+
+    Distinct triples are numbered by hashing; only their blocks, which are few, are sorted.
+    """
+    coded = pa.array(triples).dictionary_encode()
+    distinct, which = coded.dictionary.to_numpy(), coded.indices.to_numpy()
     total = np.zeros((n_groups, DIMENSIONS), np.float32)
-    order = np.argsort(which, kind="stable")
+    n_blocks = -(-len(distinct) // _BLOCK)
+    blocks = (which // _BLOCK).astype(np.min_scalar_type(n_blocks))
+    order = np.argsort(blocks, kind="stable")
     groups, which = groups[order], which[order]
-    for first in range(0, len(distinct), _BLOCK):
-        a, b = np.searchsorted(which, (first, first + _BLOCK))
+    ends = np.cumsum(np.bincount(blocks, minlength=n_blocks))
+    for first, a, b in zip(range(0, len(distinct), _BLOCK), [0, *ends], ends):
         width = min(_BLOCK, len(distinct) - first)
         counts = np.bincount(groups[a:b] * width + which[a:b] - first, minlength=n_groups * width)
         total += counts.reshape(n_groups, width).astype(np.float32) @ _bind(distinct[first:first + width])

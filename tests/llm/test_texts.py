@@ -3,7 +3,9 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +52,24 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in language_id.identify_languages(documents(spark, rows), nothing).collect()} == {"und"}
 
 
+@pytest.mark.parametrize("block", [4096, 7])
+def test_vectors_of_texts_are_sums_of_their_triples(monkeypatch, block):
+    """Also with more distinct triples than are bound at once, and with null, empty and letterless texts."""
+    monkeypatch.setattr(language_id, "_BLOCK", block)
+    rng = random.Random(8)
+    texts = [sentence(rng, "en"), None, sentence(rng, "ru") * 3, "", "12 !", "a", "Über  Öl, 漢字"]
+    triples = [language_id._triples(t) for t in texts]
+    groups = np.repeat(np.arange(len(texts)), [len(t) for t in triples])
+    got = language_id._bundle(groups, np.concatenate(triples), len(texts))
+    letter = lambda code, turns: np.roll(language_id._letter(code), turns).astype(int)
+    for text, vector in zip(texts, got, strict=True):
+        letters = f" {' '.join(re.findall(r'[^\W\d_]+', (text or '').lower()))} "
+        plain = [letter(ord(a), 2) * letter(ord(b), 1) * letter(ord(c), 0)
+                 for a, b, c in zip(letters, letters[1:], letters[2:]) if letters.strip()]
+        assert np.array_equal(vector, np.sum(plain, axis=0) if plain else np.zeros(language_id.DIMENSIONS))
+    assert not language_id._bundle(groups[:0], np.concatenate(triples)[:0], 2).any()
+
+
 def test_grades_of_unseen_texts(spark):
     """Better grades have more of one word and fewer of another."""
     rng = random.Random(6)
