@@ -66,10 +66,12 @@ def earliest_checkouts(lines: DataFrame) -> DataFrame:
     replayed very many times is a skewed join key, which adaptive execution
     splits, where a window would sort all its lines in one task.  The result
     stays partitioned by the sale key for the per-sale steps that follow.
+    Lines without a time are never a sale's earliest; leaving them out on both
+    sides of the join lets Spark read and shuffle the checkouts once for both.
     """
     norm = (lines.withColumn("order_id", normalize_order_id("order_id"))
             .filter(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()
-                    & F.col("ip_address").isNotNull()))
+                    & F.col("ip_address").isNotNull() & F.col("time_stamp").isNotNull()))
     first = norm.groupBy(*SALE_KEY).agg(F.min("time_stamp").alias("_first"))
     return (norm.join(first, SALE_KEY)
             .filter(F.col("time_stamp") == F.col("_first"))

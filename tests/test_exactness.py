@@ -163,3 +163,16 @@ def test_merged_sales_keep_their_first_load_time(spark):
     merged = sales.merge_fact_sales(fact([1, 2], 5, times[0]), fact([2, 3], None, times[1]), times[1])
     got = merged.select("sale_id", "price", F.unix_timestamp("date_inserted"), F.unix_timestamp("date_updated")).collect()
     assert sorted(map(tuple, got)) == [(1, 5, 1, 1), (2, None, 1, 2), (3, None, 2, 2)]
+
+
+def test_earliest_checkouts_read_the_events_once(spark, tmp_path):
+    """Lines without a time belong to no sale, and both sides of the join share one shuffle."""
+    cart = [(7, 1, None, "5.00", "$")]
+    rows = [("a", 30, "1", cart), ("b", 20, "1.0", cart), ("b", 20, "1.0", cart), ("c", None, "1", cart), ("d", None, "2", cart),
+            ("e", 20, "1", cart), ("f", 5, None, cart), ("g", 5, "3", []), ("h", 5, "3", None)]
+    line = "struct<product_id:bigint,amount:bigint,option:array<struct<option_label:string>>,price:string,currency:string>"
+    spark.createDataFrame(rows, f"event_id string, time_stamp long, order_id string, cart_products array<{line}>").selectExpr(
+        "*", "'checkout_success' collection", "'192.0.2.1' ip", "'d' device_id", "'t' local_time", "'s' store_id").write.parquet(f"{tmp_path}/events")
+    earliest = sales.earliest_checkouts(sales.checkout_lines(spark.read.parquet(f"{tmp_path}/events")))
+    assert sorted((r.event_id, r.order_id, r.time_stamp) for r in earliest.collect()) == [("b", "1", 20), ("e", "1", 20)]
+    assert "ReusedExchange" in earliest._jdf.queryExecution().executedPlan().toString()
